@@ -41,19 +41,34 @@ def cast_timestamps(df, columns, fmt: str = TIME_FORMAT):
     return df.withColumns({name: parse_time(name, fmt) for name in columns})
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """(end - start) in whole seconds for zone-free times, as BIGINT.
+
+    Built from calendar days and seconds of the day, so the session time
+    zone (and its daylight-saving shifts) never enters the result.
+    """
+    a, b = _col(start), _col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * 86400 + (_second_of_day(b) - _second_of_day(a)).cast("long")
+
+
 def floor_days_between(start: str | Column, end: str | Column) -> Column:
     """floor((end - start) / 24 h) as BIGINT, exact to the second.
 
     Six hours early is -1 and 23 hours late is 0, unlike ``datediff`` or a
     truncating day difference.
     """
-    secs = F.timestamp_diff("SECOND", _col(start), _col(end))
+    secs = seconds_between(start, end)
     return ((secs - F.pmod(secs, F.lit(86400))) / F.lit(86400)).cast("long")
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """(end - start) in days as a double, exact to the second."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)) / F.lit(86400.0)
+    return seconds_between(start, end) / F.lit(86400.0)
 
 
 def order_month(ts: str | Column) -> Column:
