@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import posixpath
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed join partitions and
 # turns small shuffled sides into broadcasts only after measuring them.
@@ -40,20 +43,23 @@ def build_session(app_name: str = "latelens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder, so an unset value is an error.
+    It is read from the session: a directory set with
+    ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir`` setting.
+    Only when neither is set does it fall back to a folder inside the SQL
+    warehouse (``spark.sql.warehouse.dir``), which a cluster keeps on shared
+    storage, and register that as the checkpoint directory. It never uses a
+    machine-local temporary folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, object store or a shared mount) before running jobs that "
-            "write tables, checkpoints or streaming state")
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            found = posixpath.join(warehouse.rstrip("/"), "_latelens_checkpoints")
+            log.warning("spark.checkpoint.dir is unset; using %s", found)
+        sc.setCheckpointDir(found)
+        found = sc.getCheckpointDir() or found
     return found.rstrip("/")
 
 
