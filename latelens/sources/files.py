@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from latelens.functions.timeparse import TIME_FORMAT, parse_time
 
 # CSV dialect of every export: header line, RFC 4180 quoting (a quote inside a
-# field is doubled), nulls as empty unquoted fields, empty text as "", and
+# field is doubled), nulls as empty unquoted fields, empty text as "" (Spark's
+# default for both directions), and
 # leading or trailing blanks kept as part of the text.
 CSV_OPTIONS = {
     "header": "true",
@@ -19,7 +20,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": TIME_FORMAT,
     "timestampFormat": TIME_FORMAT,
 }
@@ -45,6 +45,12 @@ def write_csv(df: DataFrame, path: str) -> int:
     return write_counted(df, path, "csv", CSV_OPTIONS)
 
 
+# Reading marks an unquoted empty field with this stand-in, which Spark then
+# turns into null, while a quoted empty field ("") stays the empty string.
+# With the default ("") both kinds of empty field would read as null.
+READ_NULL_MARK = "\u0000"
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder as text and cast each column to ``schema`` by name.
 
@@ -52,7 +58,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     inside a record. Text columns are taken as written: the text 'None' stays
     text and only empty unquoted fields are null.
     """
-    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    raw = (spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARK)
+           .option("multiLine", "true")
            .option("inferSchema", "false").csv(path))
     columns = []
     for field in schema.fields:

@@ -36,12 +36,19 @@ def keyed_merge(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], No
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_current(spark, root)
-        if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        commit_new_version(merged, root)
+        # The batch is read twice below; compute it (and touch its state) once.
+        batch = batch.persist()
+        try:
+            batch.count()
+            current = read_current(spark, root)
+            if current is None:
+                merged = batch
+            else:
+                merged = (current.join(batch.select(*keys), list(keys), "left_anti")
+                          .unionByName(batch))
+            commit_new_version(merged, root)
+        finally:
+            batch.unpersist()
 
     return merge
 

@@ -24,7 +24,9 @@ def spark():
     session = build_session("latelens-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
     })
+    session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="latelens-ckpt-"))
     yield session
@@ -41,6 +43,11 @@ def mid_dir() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def big_dir() -> str:
+    return data_dir("sf0.1")
+
+
 def duck(raw_dir: str):
     import duckdb
 
