@@ -113,17 +113,21 @@ def clean_products(products: DataFrame) -> DataFrame:
             .withColumnsRenamed(PRODUCT_RENAMES))
 
 
-def enrich_lines(items: DataFrame, products: DataFrame, sellers: DataFrame,
-                 translation: DataFrame) -> DataFrame:
+def enrich_lines(items: DataFrame, products: DataFrame | None, sellers: DataFrame | None,
+                 translation: DataFrame | None) -> DataFrame:
     """Lines with product attributes, seller location and English category.
 
     Joined at line grain: the same left joins as on the master, but before
-    payments multiply the rows.
+    payments multiply the rows. A lookup passed as None is skipped.
     """
-    named_products = products.join(translation, "product_category_name", "left")
-    return (clean_items(items)
-            .join(named_products, "product_id", "left")
-            .join(clean_sellers(sellers), "seller_id", "left"))
+    lines = clean_items(items)
+    if products is not None:
+        named = products if translation is None else products.join(
+            translation, "product_category_name", "left")
+        lines = lines.join(named, "product_id", "left")
+    if sellers is not None:
+        lines = lines.join(clean_sellers(sellers), "seller_id", "left")
+    return lines
 
 
 def add_delivery_measures(df: DataFrame) -> DataFrame:
@@ -139,29 +143,41 @@ def add_delivery_measures(df: DataFrame) -> DataFrame:
 
 
 def build_master(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                 payments: DataFrame, products: DataFrame, sellers: DataFrame,
-                 translation: DataFrame) -> DataFrame:
-    """Clean, join and enrich the seven raw tables into the master table."""
+                 payments: DataFrame, products: DataFrame | None, sellers: DataFrame | None,
+                 translation: DataFrame | None) -> DataFrame:
+    """Clean, join and enrich the seven raw tables into the master table.
+
+    The row grain comes from orders, lines and payments. Customers,
+    products, sellers and translations are lookups, unique on their keys, so
+    they never add or remove rows; passing ``products`` (with
+    ``translation``) or ``sellers`` as None skips that lookup and leaves its
+    columns out, for plans that do not read them.
+    """
     order_rows = clean_orders(orders).join(clean_customers(customers), "customer_id", "left")
-    lines = enrich_lines(items, clean_products(products), sellers, translation)
-    joined = (order_rows
-              .join(lines, "order_id", "left")
-              .join(payments, "order_id", "left")
-              .withColumn("product_category_name_english",
-                          F.coalesce("product_category_name_english",
-                                     F.lit(UNKNOWN_CATEGORY))))
-    return add_delivery_measures(joined).select(*MASTER_COLUMNS)
-
-
-def master_from_raw(raw: RawTables) -> DataFrame:
+    lines = enrich_lines(items, None if products is None else clean_products(products),
+                         sellers, translation)
+    joined = order_rows.join(lines, "order_id", "left").join(payments, "order_id", "left")
+    if products is not None:
+        joined = joined.withColumn(
+            "product_category_name_english",
+            F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
+    enriched = add_delivery_measures(joined)
+    return enriched.select(*[c for c in MASTER_COLUMNS if c in enriched.columns])
+
+
+def master_from_raw(raw: RawTables, products: bool = True, sellers: bool = True) -> DataFrame:
+    """The master over a folder of raw tables; the product (with translation)
+    and seller lookups can be left out when their columns are not needed."""
     return build_master(raw.shop_orders, raw.shop_customers, raw.order_items,
-                        raw.order_payments, raw.products, raw.sellers,
-                        raw.category_translation)
+                        raw.order_payments, raw.products if products else None,
+                        raw.sellers if sellers else None,
+                        raw.category_translation if products else None)
 
 
 def summary_of(master: DataFrame) -> DataFrame:
-    """The eleven-column reporting relation, one row per master row."""
-    return master.select(*SUMMARY_COLUMNS)
+    """The eleven-column reporting relation, one row per master row (columns of
+    skipped lookups are left out)."""
+    return master.select(*[c for c in SUMMARY_COLUMNS if c in master.columns])
 
 
 # Check query: the master table in DuckDB over the raw tables, for tests.

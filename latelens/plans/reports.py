@@ -295,6 +295,13 @@ def state_scorecard(summary: DataFrame) -> DataFrame:
         .orderBy("rank_state_revenue", F.asc_nulls_last(STATE)))
 
 
+# Reports that read summary columns coming from the seller lookup
+# (seller_city) or the product lookup (the English category). The others run
+# without those joins when planned straight from the raw tables.
+NEEDS_SELLERS = frozenset({"top_sellers"})
+NEEDS_PRODUCTS = frozenset({"top_freight_categories", "top_categories_per_state",
+                            "category_revenue_rank"})
+
 # All twenty reports, by name, as run over the published summary.
 REPORTS = {
     "orders_by_delivery_status": orders_by_delivery_status,

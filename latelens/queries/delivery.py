@@ -61,12 +61,16 @@ def _report(name: str):
     transform = reports.REPORTS[name]
 
     def run(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return transform(summary_of(orders_master(spark, raw_dir)))
+        master = master_from_raw(RawTables(spark, raw_dir),
+                                 products=name in reports.NEEDS_PRODUCTS,
+                                 sellers=name in reports.NEEDS_SELLERS)
+        return transform(summary_of(master))
 
     run.__name__ = name
     run.__qualname__ = name
     run.__doc__ = (f"{transform.__doc__.strip().splitlines()[0]}\n\n"
-                   "Runs over the master built lazily from the raw tables in ``raw_dir``.")
+                   "Runs over the master built lazily from the raw tables in ``raw_dir``,\n"
+                   "joining only the lookups whose columns the report reads.")
     return run
 
 
