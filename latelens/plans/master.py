@@ -70,23 +70,34 @@ def parse_order_times(orders: DataFrame) -> DataFrame:
     return orders.withColumns({c: parse_time(c) for c in ORDER_TIMES})
 
 
-def validate_order_times(orders: DataFrame) -> DataFrame:
-    """Fail on malformed time text in any row, kept or not."""
+def times_parse() -> F.Column:
+    """True when all five order times are null or well formed; raises otherwise."""
     check = None
     for c in ORDER_TIMES:
         cond = parses_or_null(c)
         check = cond if check is None else check & cond
-    return orders.filter(check)
+    return check
+
+
+def validate_order_times(orders: DataFrame) -> DataFrame:
+    """Fail on malformed time text in any row, kept or not."""
+    return orders.filter(times_parse())
+
+
+def is_kept_order() -> F.Column:
+    return (F.col("order_status") == DELIVERED) & F.col("order_delivered_customer_date").isNotNull()
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Delivered orders with a customer delivery time, times parsed, plus days_late.
 
     Repeated rows are kept. ``days_late`` is the floor of the delay in days.
+    Malformed time text fails the job in dropped rows too: those rows are
+    checked by the filter, while kept rows are checked by the parse itself,
+    so every time is parsed once.
     """
-    kept = (validate_order_times(orders)
-            .filter((F.col("order_status") == DELIVERED)
-                    & F.col("order_delivered_customer_date").isNotNull()))
+    checked = F.when(is_kept_order(), F.lit(True)).otherwise(times_parse())
+    kept = orders.filter(checked & is_kept_order())
     parsed = parse_order_times(kept)
     return parsed.withColumn("days_late", floor_days_between(
         "order_estimated_delivery_date", "order_delivered_customer_date"))

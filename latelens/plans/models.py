@@ -131,7 +131,7 @@ def _classifier_pipeline():
     scaler = StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["_num_s"],
                                outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
@@ -146,13 +146,19 @@ def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: Dat
     """
     from pyspark.ml.functions import vector_to_array
 
-    feats = order_features(orders, customers, items, sellers)
-    cut = F.to_timestamp_ntz(F.lit(f"{scoring_start} 00:00:00"))
-    train = feats.filter(F.col("order_purchase_timestamp") < cut)
-    score = feats.filter(F.col("order_purchase_timestamp") >= cut)
-    fitted = _classifier_pipeline().fit(train)
-    return (fitted.transform(score)
-            .select("order_id", vector_to_array("probability")[1].alias("late_probability")))
+    shared_dir(orders.sparkSession)  # the scores are checkpointed there
+    # Every fitting stage and the scoring pass read the features: compute them once.
+    feats = order_features(orders, customers, items, sellers).persist()
+    try:
+        cut = F.to_timestamp_ntz(F.lit(f"{scoring_start} 00:00:00"))
+        train = feats.filter(F.col("order_purchase_timestamp") < cut)
+        score = feats.filter(F.col("order_purchase_timestamp") >= cut)
+        fitted = _classifier_pipeline().fit(train)
+        scored = fitted.transform(score).select(
+            "order_id", vector_to_array("probability")[1].alias("late_probability"))
+        return scored.checkpoint(eager=True)
+    finally:
+        feats.unpersist()
 
 
 # ---------------------------------------------------------------------------
