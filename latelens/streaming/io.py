@@ -39,7 +39,8 @@ def keyed_merge(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], No
         # The batch is read twice below; compute it (and touch its state) once.
         batch = batch.persist()
         try:
-            batch.count()
+            if batch.count() == 0 and read_current(spark, root) is not None:
+                return  # nothing changed (e.g. a batch that only moved the watermark)
             current = read_current(spark, root)
             if current is None:
                 merged = batch
