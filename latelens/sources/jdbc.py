@@ -66,3 +66,17 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
     _execute(spark, url, properties, [f"DROP TABLE {table}"], ignore_errors=True)
     _execute(spark, url, properties, [f"ALTER TABLE {staging} RENAME TO {table}"])
     return rows
+
+
+def read_table(spark, url: str, table: str, properties: dict[str, str],
+               partition_column: str | None = None, lower: int | None = None,
+               upper: int | None = None, num_partitions: int = 8):
+    """Read a published table over JDBC, split into ``num_partitions`` range
+    queries on an integral ``partition_column`` when one is given. Zone-free
+    times are read as TIMESTAMP_NTZ."""
+    reader = spark.read.option("preferTimestampNTZ", "true")
+    if partition_column is not None:
+        return reader.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=num_partitions,
+                           properties=properties)
+    return reader.jdbc(url, table, properties=properties)
