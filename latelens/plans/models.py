@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latelens.functions.timeparse import days_between, order_month
 from latelens.operators.kmeans import weighted_kmeans
 from latelens.plans.order_level import delivered_orders, distinct_lines, zip_prefix_centroids
-from latelens.session import shared_dir
+from latelens.session import materialize
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -58,7 +58,6 @@ def delivery_zone_clusters(geolocation: DataFrame, k: int = ZONES,
     prefix), numbered in that order; fewer prefixes give one zone each.
     """
     spark = geolocation.sparkSession
-    shared_dir(spark)  # the result is checkpointed there
     prefixes = zip_prefix_centroids(geolocation).persist()
     try:
         seeds = (prefixes.orderBy(F.desc("points"), F.asc("geolocation_zip_code_prefix"))
@@ -69,8 +68,8 @@ def delivery_zone_clusters(geolocation: DataFrame, k: int = ZONES,
                                       "zone long, zone_lat double, zone_lng double")
         result = (assigned.join(F.broadcast(table), "zone")
                   .select("geolocation_zip_code_prefix", "zone", "zone_lat", "zone_lng"))
-        # Materialise in the shared checkpoint folder before the cache goes.
-        return result.checkpoint(eager=True)
+        # Materialise in the shared folder before the cache goes.
+        return materialize(result, "delivery_zones")
     finally:
         prefixes.unpersist()
 
@@ -136,6 +135,16 @@ def _classifier_pipeline():
     return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
+def _without_training_summary(pipeline_model):
+    """The fitted pipeline with its final model copied without the training
+    summary, which holds the session and must not travel inside tasks."""
+    from pyspark.ml import PipelineModel
+
+    stages = list(pipeline_model.stages)
+    stages[-1] = stages[-1].copy()
+    return PipelineModel(stages)
+
+
 def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: DataFrame,
                              sellers: DataFrame, scoring_start: str = SCORING_START) -> DataFrame:
     """Train on delivered orders bought before ``scoring_start`` and return
@@ -146,17 +155,16 @@ def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: Dat
     """
     from pyspark.ml.functions import vector_to_array
 
-    shared_dir(orders.sparkSession)  # the scores are checkpointed there
     # Every fitting stage and the scoring pass read the features: compute them once.
     feats = order_features(orders, customers, items, sellers).persist()
     try:
         cut = F.to_timestamp_ntz(F.lit(f"{scoring_start} 00:00:00"))
         train = feats.filter(F.col("order_purchase_timestamp") < cut)
         score = feats.filter(F.col("order_purchase_timestamp") >= cut)
-        fitted = _classifier_pipeline().fit(train)
+        fitted = _without_training_summary(_classifier_pipeline().fit(train))
         scored = fitted.transform(score).select(
             "order_id", vector_to_array("probability")[1].alias("late_probability"))
-        return scored.checkpoint(eager=True)
+        return materialize(scored, "late_delivery_scores")
     finally:
         feats.unpersist()
 

@@ -6,11 +6,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latelens.plans import reports
 from latelens.plans.master import master_from_raw, summary_of
 from latelens.session import job_dir
+from latelens.sources.files import write_counted
 from latelens.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
@@ -27,14 +27,10 @@ def orders_master(spark: SparkSession, raw_dir: str) -> DataFrame:
 def write_master(master: DataFrame, path: str) -> int:
     """Write the master as Parquet, replacing an earlier table; return its row count.
 
-    The count is collected from the write itself (``observe``), not from a
-    second pass over the data.
+    The count comes from the written files' footers, not from a second pass
+    over the joins.
     """
-    from pyspark.sql import Observation
-
-    seen = Observation("orders_master")
-    master.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    rows = int(seen.get["rows"])
+    rows = write_counted(master, path)
     log.info("orders_master: %d rows written to %s", rows, path)
     return rows
 

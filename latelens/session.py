@@ -80,3 +80,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def materialize(df, job: str):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the job) in a folder every executor can reach. Each call gets
+    a folder of its own under ``<shared>/latelens/materialized/``.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = posixpath.join(shared_dir(spark), "latelens", "materialized",
+                          f"{job}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -3,7 +3,7 @@ CSV reader that restores declared column types by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +29,17 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> int:
     """Write ``df`` to ``path``, replacing earlier content; return rows written.
 
-    The count comes from an observation on the write itself, not a second job.
+    The count is taken from what was written, never by running the plan a
+    second time: for Parquet it comes from the file footers alone.
     """
-    seen = Observation(f"rows_{abs(hash(path))}")
-    writer = (df.observe(seen, F.count(F.lit(1)).alias("rows")).write
-              .mode("overwrite").format(fmt))
+    writer = df.write.mode("overwrite").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
-    return int(seen.get["rows"])
+    reader = df.sparkSession.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**(options or {})).option("multiLine", "true")
+    return reader.load(path).count()
 
 
 def write_csv(df: DataFrame, path: str) -> int:

@@ -12,8 +12,7 @@ Connection settings are always passed in by the caller and never stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def staging_name(table: str) -> str:
@@ -55,14 +54,14 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
     spark = df.sparkSession
     staging = staging_name(table)
     _execute(spark, url, properties, [f"DROP TABLE {staging}"], ignore_errors=True)
-    seen = Observation(f"jdbc_{table}")
-    (df.observe(seen, F.count(F.lit(1)).alias("rows"))
-     .repartition(num_partitions)
+    (df.repartition(num_partitions)
      .write.mode("overwrite")
      .option("batchsize", str(batch_size))
      .option("numPartitions", str(num_partitions))
      .jdbc(url, staging, properties=properties))
-    rows = int(seen.get["rows"])
+    counted = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {staging}) loaded",
+                              properties=properties)
+    rows = int(counted.first()[0])
     _execute(spark, url, properties, [f"DROP TABLE {table}"], ignore_errors=True)
     _execute(spark, url, properties, [f"ALTER TABLE {staging} RENAME TO {table}"])
     return rows
