@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens.functions.rounding import cents_to_money, ratio_round2, to_cents
-from latelens.functions.timeparse import days_between, order_month
+from latelens.functions.timeparse import days_between, order_month, seconds_between
 from latelens.plans.master import (
     DELIVERED, UNKNOWN_CATEGORY, clean_orders, clean_products,
     validate_order_times)
@@ -361,3 +361,105 @@ SELECT order_id, order_status,
        ELSE 'no_delivery_time' END AS reason
 FROM shop_orders
 WHERE order_status IS NULL OR order_status <> 'delivered' OR order_delivered_customer_date IS NULL"""
+
+
+def payment_type_mix(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per (customer_state, payment_type) over delivered orders: orders using
+    the type, payments, paid value and mean installments - each payment once."""
+    base = delivered_orders(orders).join(
+        customers.select("customer_id", "customer_state"), "customer_id", "left")
+    pays = distinct_payments(payments).select(
+        "order_id", "payment_type", "payment_installments", "payment_value")
+    rows = base.select("order_id", "customer_state").join(pays, "order_id")
+    per_order = rows.groupBy("customer_state", "payment_type", "order_id").agg(
+        F.count(F.lit(1)).alias("_p"), F.sum(to_cents("payment_value")).alias("_v"),
+        F.sum("payment_installments").alias("_i"), F.count("payment_installments").alias("_in"))
+    return (per_order.groupBy("customer_state", "payment_type")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("_p").alias("payments"),
+                 F.sum("_v").alias("_v"), F.sum("_i").alias("_i"), F.sum("_in").alias("_in"))
+            .select("customer_state", "payment_type", "orders",
+                    F.col("payments").cast("long").alias("payments"),
+                    cents_to_money("_v").alias("paid_value"),
+                    ratio_round2("_i", "_in").alias("avg_installments")))
+
+
+def carrier_handoff_delay(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state: delivered orders, mean days from approval to carrier
+    pickup, mean days from pickup to the customer, and late orders, counting
+    each (order, seller state) once. Orders without an approval or pickup time
+    count in ``orders`` but not in the means."""
+    timed = delivered_orders(orders).select(
+        "order_id", "days_late",
+        seconds_between("order_approved_at", "order_delivered_carrier_date").alias("_hand"),
+        seconds_between("order_delivered_carrier_date", "order_delivered_customer_date")
+        .alias("_ride"))
+    states = (distinct_lines(items).select("order_id", "seller_id")
+              .join(sellers.select("seller_id", "seller_state"), "seller_id")
+              .filter(F.col("seller_state").isNotNull())
+              .select("order_id", "seller_state").distinct())
+    per = timed.join(states, "order_id").groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_hand").alias("_hs"), F.count("_hand").alias("_hn"),
+        F.sum("_ride").alias("_rs"), F.count("_ride").alias("_rn"),
+        F.count_if(F.col("days_late") > 0).alias("late_orders"))
+    return per.select(
+        "seller_state", "orders",
+        ratio_round2("_hs", F.col("_hn") * 86400).alias("avg_handoff_days"),
+        ratio_round2("_rs", F.col("_rn") * 86400).alias("avg_transit_days"),
+        "late_orders")
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per review score: distinct reviews and quartiles of hours from review
+    creation to answer (a (review_id, order_id) pair counts once)."""
+    from latelens.functions.timeparse import parse_time
+
+    pairs = reviews.dropDuplicates(["review_id", "order_id"]).select(
+        "review_score",
+        (seconds_between(parse_time("review_creation_date"),
+                         parse_time("review_answer_timestamp")) / F.lit(3600.0)).alias("hours"))
+    q = exact_quantiles(pairs, ["review_score"], "hours")
+    return q.select("review_score", F.col("_n").cast("long").alias("reviews"), "q25", "q50", "q75")
+
+
+PAYMENT_TYPE_MIX_SQL = _ORDERS_SQL + f"""
+, j AS (SELECT c.customer_state, pa.payment_type, o.order_id, count(*) AS p,
+               sum(CAST(round(pa.payment_value * 100) AS BIGINT)) AS v,
+               sum(pa.payment_installments) AS i, count(pa.payment_installments) AS n
+        FROM o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+        JOIN pa ON pa.order_id = o.order_id GROUP BY 1, 2, 3)
+SELECT customer_state, payment_type, CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(p) AS BIGINT) AS payments, sum(v) / 100.0 AS paid_value,
+  {_r('sum(i)', 'sum(n)')} AS avg_installments
+FROM j GROUP BY 1, 2"""
+
+CARRIER_HANDOFF_DELAY_SQL = """
+WITH od AS (
+  SELECT DISTINCT order_id,
+    strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') AS a,
+    strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') AS c,
+    strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') AS d,
+    CAST(floor(date_diff('second', strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S'),
+        strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S')) / 86400.0) AS BIGINT) AS days_late
+  FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+), st AS (
+  SELECT DISTINCT i.order_id, s.seller_state FROM order_items i JOIN sellers s ON i.seller_id = s.seller_id
+  WHERE s.seller_state IS NOT NULL
+), j AS (
+  SELECT st.seller_state, od.days_late, date_diff('second', a, c) AS h, date_diff('second', c, d) AS r
+  FROM od JOIN st ON od.order_id = st.order_id
+)
+SELECT seller_state, CAST(count(*) AS BIGINT) AS orders,
+  """ + "{h}".format(h=_r('sum(h)', 'count(h) * 86400')) + """ AS avg_handoff_days,
+  """ + "{r}".format(r=_r('sum(r)', 'count(r) * 86400')) + """ AS avg_transit_days,
+  CAST(count_if(days_late > 0) AS BIGINT) AS late_orders
+FROM j GROUP BY seller_state"""
+
+REVIEW_RESPONSE_TIME_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id, order_id) review_score,
+             date_diff('second', strptime(review_creation_date, '%Y-%m-%d %H:%M:%S'),
+                       strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S')) / 3600.0 AS hours
+           FROM order_reviews)
+SELECT review_score, CAST(count(hours) AS BIGINT) AS reviews, quantile_cont(hours, 0.25) AS q25,
+  quantile_cont(hours, 0.5) AS q50, quantile_cont(hours, 0.75) AS q75
+FROM r GROUP BY review_score"""

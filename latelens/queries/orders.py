@@ -72,3 +72,20 @@ def orders_validation(spark: SparkSession, raw_dir: str, output: str | None = No
     path = output or job_dir(spark, "orders_quarantine", raw_dir)
     ol.quarantined_orders(RawTables(spark, raw_dir).shop_orders).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def payment_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, payments, paid value and installments per state and payment type."""
+    r = RawTables(spark, raw_dir)
+    return ol.payment_type_mix(r.shop_orders, r.shop_customers, r.order_payments)
+
+
+def carrier_handoff_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approval-to-pickup and pickup-to-customer days per seller state."""
+    r = RawTables(spark, raw_dir)
+    return ol.carrier_handoff_delay(r.shop_orders, r.order_items, r.sellers)
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quartiles of hours from review creation to answer, per review score."""
+    return ol.review_response_time(RawTables(spark, raw_dir).order_reviews)
