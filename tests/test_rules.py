@@ -208,3 +208,20 @@ def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double").withColumn("g", F.lit(1))
     row = exact_quantiles(df, ["g"], "v").first()
     assert (row.q25, row.q50, row.q75) == (1.75, 2.5, 4.75)
+
+
+def test_quantiles_exact_with_a_hot_group_and_a_null_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    hot = np.round(rng.normal(0, 50, 20_000), 3)  # many distinct values in one group
+    rows = [("hot", float(x)) for x in hot] + [("small", 1.0), ("small", 4.0)] + \
+        [(None, 2.0), (None, 2.0), (None, 9.0)] + [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v").collect()}
+    for key, values in (("hot", hot), ("small", [1.0, 4.0]), (None, [2.0, 2.0, 9.0])):
+        want = np.quantile(np.asarray(values), [0.25, 0.5, 0.75])
+        row = got[key]
+        assert row._n == len(values)
+        assert np.allclose([row.q25, row.q50, row.q75], want, rtol=0, atol=1e-9), key
+    assert "empty" not in got
