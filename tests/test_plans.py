@@ -60,3 +60,20 @@ def test_running_total_has_no_unpartitioned_window_over_rows(spark, small_dir):
     assert partitioned, windows
     # The only window without a partition key runs over one row per day.
     assert all("sum(_bt#" in w for w in unpartitioned), unpartitioned
+
+
+@pytest.mark.parametrize("name", ["state_scorecard", "running_revenue", "top_sellers",
+                                  "state_freight_vs_national"])
+def test_results_do_not_depend_on_partition_count(spark, small_dir, name):
+    from .compare import rows_of_spark
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(rows_of_spark(getattr(delivery, name)(spark, small_dir)),
+                                  key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
