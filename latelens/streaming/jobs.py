@@ -25,9 +25,13 @@ from latelens.streaming.io import keyed_merge, run_to_end, stream_raw
 # How long after later purchases an order may still arrive and be counted.
 ALLOWED_LATENESS = "61 days"
 
+# Layout version of the streaming plans. Saved progress and state only fit the
+# plan that wrote them, so a changed plan starts from folders of its own.
+STATE_VERSION = "v1"
+
 
 def _dirs(spark: SparkSession, job: str, source: str, state_dir: str | None):
-    root = state_dir or job_dir(spark, job, source)
+    root = state_dir or job_dir(spark, f"{job}_{STATE_VERSION}", source)
     return posixpath.join(root, "checkpoint"), posixpath.join(root, "table")
 
 
