@@ -4,6 +4,8 @@ volume forecast."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,8 @@ def approx_delivery_delay_quantiles(orders: DataFrame, customers: DataFrame,
 # Number of delivery zones and Lloyd rounds of the zone clustering.
 ZONES = 20
 ZONE_ROUNDS = 30
+# Points assigned per task in each clustering round.
+PREFIXES_PER_TASK = 50_000
 
 
 def delivery_zone_clusters(geolocation: DataFrame, k: int = ZONES,
@@ -58,8 +62,13 @@ def delivery_zone_clusters(geolocation: DataFrame, k: int = ZONES,
     prefix), numbered in that order; fewer prefixes give one zone each.
     """
     spark = geolocation.sparkSession
-    prefixes = zip_prefix_centroids(geolocation).persist()
+    cached = zip_prefix_centroids(geolocation).persist()
     try:
+        # ZIP prefixes are a bounded domain (at most 10^5 five-digit prefixes), so
+        # the rounds read a few partitions of at most PREFIXES_PER_TASK points
+        # each instead of paying for many near-empty tasks per round.
+        parts = max(1, math.ceil(cached.count() / PREFIXES_PER_TASK))
+        prefixes = cached.coalesce(parts)
         seeds = (prefixes.orderBy(F.desc("points"), F.asc("geolocation_zip_code_prefix"))
                  .limit(k).select("lat", "lng").collect())
         assigned, centers = weighted_kmeans(prefixes, "lat", "lng", "points",
@@ -71,7 +80,7 @@ def delivery_zone_clusters(geolocation: DataFrame, k: int = ZONES,
         # Materialise in the shared folder before the cache goes.
         return materialize(result, "delivery_zones")
     finally:
-        prefixes.unpersist()
+        cached.unpersist()
 
 
 # ---------------------------------------------------------------------------
