@@ -138,3 +138,17 @@ def master_upsert(spark: SparkSession, raw_dir: str, batch_dir: str | None = Non
     version = commit_new_version(merged, root)
     log.info("master_upsert: committed version %d at %s", version, root)
     return read_current(spark, root)
+
+
+def ingest_csv(spark: SparkSession, csv_paths: dict[str, str], raw_dir: str,
+               multiline_tables: tuple[str, ...] = ("order_reviews",)) -> DataFrame:
+    """Land headed CSV exports as the typed Parquet raw tables every other job
+    reads; ``csv_paths`` maps a raw table name to its CSV file or folder.
+    Returns (table_name, rows) for what was written."""
+    from latelens.sources.raw import read_raw_csv, table_path
+
+    written = []
+    for table, path in csv_paths.items():
+        df = read_raw_csv(spark, path, table, multiline=table in multiline_tables)
+        written.append((table, write_counted(df, table_path(raw_dir, table))))
+    return spark.createDataFrame(written, "table_name string, rows bigint")

@@ -94,3 +94,31 @@ class RawTables:
         if table in RAW_SCHEMAS:
             return read_raw(self.spark, self.raw_dir, table)
         raise AttributeError(table)
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str,
+                 missing: tuple[str, ...] = ("",), multiline: bool = False) -> DataFrame:
+    """Read a headed CSV export of ``table`` and give it the declared column types.
+
+    Every field is read as text and cast by column name, so the file's column
+    order does not matter and unknown extra columns are dropped. Fields equal
+    to one of ``missing`` become null (always the empty unquoted field; add
+    tokens such as 'NA' only for inputs known to use them). ``multiline``
+    allows quoted line breaks, which keeps each file in one split - use it for
+    free-text tables such as reviews.
+    """
+    from pyspark.sql import functions as F
+
+    from latelens.sources.files import CSV_OPTIONS, READ_NULL_MARK
+
+    reader = (spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARK)
+              .option("inferSchema", "false").option("multiLine", str(multiline).lower()))
+    text = reader.csv(path)
+    columns = []
+    for field in RAW_SCHEMAS[table].fields:
+        c = F.col(field.name)
+        extra = [t for t in missing if t != ""]
+        if extra:
+            c = F.when(c.isin(*extra), F.lit(None).cast("string")).otherwise(c)
+        columns.append(c.cast(field.dataType).alias(field.name))
+    return text.select(*columns)

@@ -105,3 +105,31 @@ def test_versioned_table_keeps_old_version_until_commit(spark, tmp_out):
     commit_new_version(spark.range(3).toDF("x"), root)
     commit_new_version(spark.range(5).toDF("x"), root)
     assert read_current(spark, root).count() == 5
+
+
+def test_csv_ingest_round_trip(spark, small_dir, tmp_out):
+    from latelens.sources.raw import MARKETPLACE_TABLES, FLAT_TABLES
+
+    csv_paths = {}
+    for table in MARKETPLACE_TABLES + FLAT_TABLES:
+        path = os.path.join(tmp_out, "csv", table)
+        write_csv(read_raw(spark, small_dir, table), path)
+        csv_paths[table] = path
+    landed = os.path.join(tmp_out, "raw")
+    counts = {r.table_name: r.rows for r in jobs.ingest_csv(spark, csv_paths, landed).collect()}
+    for table in csv_paths:
+        original = read_raw(spark, small_dir, table)
+        assert counts[table] == original.count()
+        assert bag(read_raw(spark, landed, table)) == bag(original), table
+
+
+def test_csv_missing_tokens(spark, tmp_out):
+    from latelens.sources.raw import read_raw_csv
+
+    path = os.path.join(tmp_out, "payments.csv")
+    with open(path, "w") as fh:
+        fh.write("payment_value,order_id,payment_sequential,payment_type,payment_installments\n")
+        fh.write("12.5,o1,1,voucher,1\nNA,o2,1,,2\n")
+    out = read_raw_csv(spark, path, "order_payments", missing=("", "NA")).orderBy("order_id").collect()
+    assert [(r.order_id, r.payment_value, r.payment_type) for r in out] == \
+        [("o1", 12.5, "voucher"), ("o2", None, None)]
