@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelens.functions.timeparse import cast_timestamps
-from latelens.plans.master import build_master
+from latelens.plans.master import ORDERS_MASTER_CHECK_SQL, build_master
 
 # Fill values of the ETL job: text and numbers.
 UNKNOWN_TEXT = "Unknown"
@@ -66,3 +66,18 @@ SELECT order_id, payment_sequential, coalesce(payment_type, 'Unknown') AS paymen
   coalesce(payment_value, 0.0) AS payment_value,
   CASE WHEN coalesce(payment_value, 0.0) > 0 THEN 'Yes' ELSE 'No' END AS has_value
 FROM order_payments"""
+
+
+def _reports_run_sql() -> str:
+    from latelens.plans import reports
+
+    counts = [f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS rows_written "
+              f"FROM ({getattr(reports, name.upper() + '_SQL')})" for name in reports.REPORTS]
+    return " UNION ALL ".join(counts)
+
+
+# Check queries in DuckDB: rows written by the CSV export and by the report run.
+MASTER_CSV_EXPORT_SQL = ("SELECT CAST(count(*) AS BIGINT) AS rows_written, "
+                         "CAST(39 AS BIGINT) AS columns_written FROM ("
+                         + ORDERS_MASTER_CHECK_SQL + ")")
+DELIVERY_REPORTS_RUN_SQL = _reports_run_sql()
