@@ -84,24 +84,28 @@ def orders_by_delivery_status(summary: DataFrame) -> DataFrame:
             .orderBy(F.desc("total_orders"), F.asc_nulls_last("delivery_status")))
 
 
-def state_mean_days_late(summary: DataFrame) -> DataFrame:
+def _state_stats(summary: DataFrame | None, stats: DataFrame | None) -> DataFrame:
+    return stats if stats is not None else order_stats(summary, [STATE])
+
+
+def state_mean_days_late(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Mean days late per customer state, worst first."""
-    return (summary.groupBy(STATE)
-            .agg(ratio_round2(F.sum("days_late"), F.count("days_late")).alias("avg_days_late"))
+    return (_state_stats(summary, stats).select(STATE, _mean_days().alias("avg_days_late"))
             .orderBy(F.desc_nulls_first("avg_days_late"), F.asc_nulls_last(STATE)))
 
 
-def top_late_states(summary: DataFrame, k: int = 10) -> DataFrame:
+def top_late_states(summary: DataFrame, k: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """The ``k`` states with most late orders; ties by state, null state last."""
-    return (summary.filter(F.col("delivery_status") == LATE)
-            .groupBy(STATE).agg(F.count_distinct("order_id").alias("late_orders"))
+    return (_state_stats(summary, stats).filter(F.col("late_orders") > 0)
+            .select(STATE, "late_orders")
             .orderBy(F.desc("late_orders"), F.asc_nulls_last(STATE))
             .limit(k))
 
 
-def states_over_late_threshold(summary: DataFrame, threshold: float = 5.0) -> DataFrame:
+def states_over_late_threshold(summary: DataFrame, threshold: float = 5.0,
+                               stats: DataFrame | None = None) -> DataFrame:
     """States whose rounded late rate exceeds ``threshold`` percent."""
-    return (order_stats(summary, [STATE])
+    return (_state_stats(summary, stats)
             .select(STATE, "total_orders", "late_orders", _late_rate().alias("late_rate"))
             .filter(F.col("late_rate") > threshold)
             .orderBy(F.desc("late_rate"), F.asc_nulls_last(STATE)))
@@ -123,9 +127,9 @@ def top_freight_categories(summary: DataFrame, k: int = 5) -> DataFrame:
             .limit(k))
 
 
-def state_business_summary(summary: DataFrame) -> DataFrame:
+def state_business_summary(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Orders, revenue, mean delay and late orders per state, most late first."""
-    return (order_stats(summary, [STATE])
+    return (_state_stats(summary, stats)
             .select(STATE, "total_orders",
                     cents_to_money("pay_cents").alias("total_revenue"),
                     _mean_days().alias("avg_days_late"),
@@ -133,11 +137,11 @@ def state_business_summary(summary: DataFrame) -> DataFrame:
             .orderBy(F.desc("orders_late"), F.asc_nulls_last(STATE)))
 
 
-def busy_slow_states(summary: DataFrame, min_orders: int = 500,
-                     min_mean_days: int = -10) -> DataFrame:
+def busy_slow_states(summary: DataFrame, min_orders: int = 500, min_mean_days: int = -10,
+                     stats: DataFrame | None = None) -> DataFrame:
     """States with over ``min_orders`` orders whose unrounded mean delay exceeds
     ``min_mean_days``."""
-    stats = order_stats(summary, [STATE])
+    stats = _state_stats(summary, stats)
     return (stats.filter((F.col("total_orders") > min_orders)
                          & (F.col("days_sum") > F.col("days_n") * min_mean_days))
             .select(STATE, "total_orders", _mean_days().alias("avg_days_late"))
@@ -154,17 +158,18 @@ def top_sellers(summary: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
-def busy_state_late_rates(summary: DataFrame, min_orders: int = 500) -> DataFrame:
+def busy_state_late_rates(summary: DataFrame, min_orders: int = 500,
+                          stats: DataFrame | None = None) -> DataFrame:
     """Late rate of states with more than ``min_orders`` orders."""
-    return (order_stats(summary, [STATE])
+    return (_state_stats(summary, stats)
             .filter(F.col("total_orders") > min_orders)
             .select(STATE, "total_orders", "late_orders", _late_rate().alias("late_rate"))
             .orderBy(F.desc("late_rate"), F.asc_nulls_last(STATE)))
 
 
-def state_revenue_rank(summary: DataFrame) -> DataFrame:
+def state_revenue_rank(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """States ranked by unrounded payment revenue; a null revenue ranks first."""
-    per_state = summary.groupBy(STATE).agg(F.sum(to_cents("payment_value")).alias("cents"))
+    per_state = _state_stats(summary, stats).select(STATE, F.col("pay_cents").alias("cents"))
     rank = F.rank().over(Window.orderBy(F.desc_nulls_first("cents")))
     return (per_state.select(STATE, cents_to_money("cents").alias("total_revenue"),
                              rank.cast("long").alias("rev_rank"))
@@ -186,11 +191,10 @@ def running_revenue(summary: DataFrame) -> DataFrame:
             .orderBy("order_purchase_timestamp"))
 
 
-def state_freight_vs_national(summary: DataFrame) -> DataFrame:
+def state_freight_vs_national(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Each state's mean freight against the unweighted mean of the state means."""
-    per_state = (summary.groupBy(STATE)
-                 .agg(ratio_hundredths(F.sum(to_cents("freight_value")),
-                                       F.count("freight_value") * 100).alias("avg_h")))
+    per_state = _state_stats(summary, stats).select(
+        STATE, ratio_hundredths("freight_cents", F.col("freight_n") * 100).alias("avg_h"))
     everyone = Window.partitionBy()
     with_national = per_state.select(
         STATE, "avg_h",
@@ -216,9 +220,9 @@ def top_categories_per_state(summary: DataFrame, k: int = 3) -> DataFrame:
             .orderBy(F.asc_nulls_last(STATE), "state_rank", CATEGORY))
 
 
-def states_above_mean_late_rate(summary: DataFrame) -> DataFrame:
+def states_above_mean_late_rate(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """States whose late rate exceeds the unweighted mean of the rounded state rates."""
-    stats = order_stats(summary, [STATE]).select(
+    stats = _state_stats(summary, stats).select(
         STATE, "total_orders", "late_orders",
         ratio_hundredths(F.col("late_orders") * 100, F.col("total_orders")).alias("rate_h"))
     everyone = Window.partitionBy()
@@ -246,9 +250,9 @@ def rows_above_mean_freight(summary: DataFrame) -> DataFrame:
             .orderBy(F.desc("freight_value"), "order_id"))
 
 
-def states_above_mean_orders(summary: DataFrame) -> DataFrame:
+def states_above_mean_orders(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """States with more orders than the mean state (the null state included)."""
-    per_state = summary.groupBy(STATE).agg(F.count_distinct("order_id").alias("total_orders"))
+    per_state = _state_stats(summary, stats).select(STATE, "total_orders")
     everyone = Window.partitionBy()
     return (per_state.withColumn("s", F.sum("total_orders").over(everyone))
             .withColumn("k", F.count(F.lit(1)).over(everyone))
@@ -279,9 +283,9 @@ def category_revenue_rank(summary: DataFrame) -> DataFrame:
             .orderBy("revenue_rank", F.asc_nulls_last(CATEGORY)))
 
 
-def state_scorecard(summary: DataFrame) -> DataFrame:
+def state_scorecard(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per state: orders, revenue and late rate, ranked by revenue and punctuality."""
-    stats = order_stats(summary, [STATE]).select(
+    stats = _state_stats(summary, stats).select(
         STATE, "total_orders", "pay_cents",
         ratio_hundredths(F.col("late_orders") * 100, F.col("total_orders")).alias("rate_h"))
     by_revenue = Window.orderBy(F.desc_nulls_first("pay_cents"))
@@ -302,6 +306,14 @@ NEEDS_SELLERS = frozenset({"top_sellers"})
 NEEDS_PRODUCTS = frozenset({"top_freight_categories", "top_categories_per_state",
                             "category_revenue_rank"})
 
+# Reports computed from the per-state aggregate ``order_stats(summary, [state])``;
+# a run of all reports builds that small table once and hands it to each.
+STATE_REPORTS = frozenset({
+    "state_mean_days_late", "top_late_states", "states_over_late_threshold",
+    "state_business_summary", "busy_slow_states", "busy_state_late_rates",
+    "state_revenue_rank", "state_freight_vs_national", "states_above_mean_late_rate",
+    "states_above_mean_orders", "state_scorecard"})
+
 # All twenty reports, by name, as run over the published summary.
 REPORTS = {
     "orders_by_delivery_status": orders_by_delivery_status,

@@ -104,17 +104,27 @@ def delivery_reports_run(spark: SparkSession, raw_dir: str, master_path: str | N
     The master is read from ``master_path`` (by default where
     ``orders_master_build`` writes it), never rebuilt when present. Reports
     are independent jobs and are submitted from a small thread pool, so the
-    cluster works on several at once. Returns (report_name, rows_written).
+    cluster works on several at once; the eleven per-state reports share one
+    per-state aggregate. Returns (report_name, rows_written).
     """
     root = output or job_dir(spark, "delivery_reports", raw_dir)
     summary = summary_of(_stored_master(spark, raw_dir, master_path))
     summary.createOrReplaceTempView(SUMMARY_VIEW)
+    # Eleven reports are functions of one per-state aggregate (a row per state):
+    # scan the master for it once and keep it, instead of once per report.
+    stats = reports.order_stats(summary, [reports.STATE]).persist()
 
     def run(name: str) -> tuple[str, int]:
-        return name, write_counted(reports.REPORTS[name](summary), posixpath.join(root, name))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = list(pool.map(run, reports.REPORTS))
+        transform = reports.REPORTS[name]
+        result = (transform(summary, stats=stats) if name in reports.STATE_REPORTS
+                  else transform(summary))
+        return name, write_counted(result, posixpath.join(root, name))
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            written = list(pool.map(run, reports.REPORTS))
+    finally:
+        stats.unpersist()
     return spark.createDataFrame(written, "report_name string, rows_written bigint")
 
 
