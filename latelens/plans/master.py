@@ -153,6 +153,21 @@ def add_delivery_measures(df: DataFrame) -> DataFrame:
             }).drop("_ratio"))
 
 
+def master_from_lines(orders: DataFrame, customers: DataFrame, lines: DataFrame,
+                      payments: DataFrame, with_products: bool = True) -> DataFrame:
+    """The master from raw orders, customers and payments plus lines already
+    enriched by ``enrich_lines``. ``with_products`` says whether the lines carry
+    the product lookup (then a missing English name becomes 'Unknown')."""
+    order_rows = clean_orders(orders).join(clean_customers(customers), "customer_id", "left")
+    joined = order_rows.join(lines, "order_id", "left").join(payments, "order_id", "left")
+    if with_products:
+        joined = joined.withColumn(
+            "product_category_name_english",
+            F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
+    enriched = add_delivery_measures(joined)
+    return enriched.select(*[c for c in MASTER_COLUMNS if c in enriched.columns])
+
+
 def build_master(orders: DataFrame, customers: DataFrame, items: DataFrame,
                  payments: DataFrame, products: DataFrame | None, sellers: DataFrame | None,
                  translation: DataFrame | None) -> DataFrame:
@@ -164,16 +179,9 @@ def build_master(orders: DataFrame, customers: DataFrame, items: DataFrame,
     ``translation``) or ``sellers`` as None skips that lookup and leaves its
     columns out, for plans that do not read them.
     """
-    order_rows = clean_orders(orders).join(clean_customers(customers), "customer_id", "left")
     lines = enrich_lines(items, None if products is None else clean_products(products),
                          sellers, translation)
-    joined = order_rows.join(lines, "order_id", "left").join(payments, "order_id", "left")
-    if products is not None:
-        joined = joined.withColumn(
-            "product_category_name_english",
-            F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
-    enriched = add_delivery_measures(joined)
-    return enriched.select(*[c for c in MASTER_COLUMNS if c in enriched.columns])
+    return master_from_lines(orders, customers, lines, payments, products is not None)
 
 
 def master_from_raw(raw: RawTables, products: bool = True, sellers: bool = True) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from latelens.functions.rounding import cents_to_money, ratio_round2, to_cents
 from latelens.functions.timeparse import order_month
 from latelens.operators.versioned import read_current
-from latelens.plans.master import build_master, clean_orders
-from latelens.session import job_dir
+from latelens.plans.master import clean_orders, clean_products, enrich_lines, master_from_lines
+from latelens.session import job_dir, materialize
 from latelens.sources.raw import RawTables
 from latelens.streaming.io import keyed_merge, run_to_end, stream_raw
 
@@ -47,14 +47,19 @@ def streaming_master_build(spark: SparkSession, raw_dir: str, source_dir: str |
     and nothing is dropped. The Parquet file sink commits each micro-batch
     exactly once through its metadata log, so a restart neither loses nor
     doubles rows.
+
+    The static lines are enriched with product, category and seller once per
+    run and kept as a table in the shared folder, so a micro-batch joins
+    ready lines instead of repeating those lookups over every line.
     """
     source = source_dir or raw_dir
     checkpoint, table = _dirs(spark, "streaming_master", source, state_dir)
     static = RawTables(spark, raw_dir)
+    lines = materialize(enrich_lines(static.order_items, clean_products(static.products),
+                                     static.sellers, static.category_translation),
+                        "streaming_master_lines")
     orders = stream_raw(spark, source, "shop_orders", pattern, max_files_per_trigger)
-    master = build_master(orders, static.shop_customers, static.order_items,
-                          static.order_payments, static.products, static.sellers,
-                          static.category_translation)
+    master = master_from_lines(orders, static.shop_customers, lines, static.order_payments)
     query = (master.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", table)
              .trigger(availableNow=True).start())
