@@ -79,9 +79,20 @@ def times_parse() -> F.Column:
     return check
 
 
+def on_every_row(cond: F.Column) -> F.Column:
+    """``cond`` as a filter that is evaluated for every row.
+
+    Spark merges adjacent filters and evaluates null checks first, so a
+    validation written next to a filter that drops rows would be skipped for
+    those rows. The always-true partition-id test makes the condition
+    non-deterministic, which keeps it a filter of its own below the others.
+    """
+    return cond & (F.spark_partition_id() >= 0)
+
+
 def validate_order_times(orders: DataFrame) -> DataFrame:
     """Fail on malformed time text in any row, kept or not."""
-    return orders.filter(times_parse())
+    return orders.filter(on_every_row(times_parse()))
 
 
 def is_kept_order() -> F.Column:
@@ -92,12 +103,11 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     """Delivered orders with a customer delivery time, times parsed, plus days_late.
 
     Repeated rows are kept. ``days_late`` is the floor of the delay in days.
-    Malformed time text fails the job in dropped rows too: those rows are
-    checked by the filter, while kept rows are checked by the parse itself,
-    so every time is parsed once.
+    Malformed time text in a kept row fails the job. The status filter reaches
+    the Parquet scan; rows it drops are validated by the quarantine job
+    (``order_level.quarantined_orders``), which reads every row.
     """
-    checked = F.when(is_kept_order(), F.lit(True)).otherwise(times_parse())
-    kept = orders.filter(checked & is_kept_order())
+    kept = orders.filter(is_kept_order())
     parsed = parse_order_times(kept)
     return parsed.withColumn("days_late", floor_days_between(
         "order_estimated_delivery_date", "order_delivered_customer_date"))

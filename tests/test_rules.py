@@ -225,3 +225,21 @@ def test_quantiles_exact_with_a_hot_group_and_a_null_group(spark):
         assert row._n == len(values)
         assert np.allclose([row.q25, row.q50, row.q75], want, rtol=0, atol=1e-9), key
     assert "empty" not in got
+
+
+def test_malformed_times_fail_the_cleaning_and_the_quarantine(spark):
+    from latelens.plans.order_level import quarantined_orders
+
+    # Made-up rows: o2 is not delivered and o3 is delivered; both carry broken time text.
+    rows = [("o1", "c1", "delivered", "2022-01-01 10:00:00", None, None, "2022-01-05 10:00:00",
+             "2022-01-04 00:00:00"),
+            ("o2", "c1", "canceled", "2022-01-01 10:00:00", "not a time", None, None,
+             "2022-01-04 00:00:00"),
+            ("o3", "c1", "delivered", "2022-01-01 10:00:00", "01/02/2022", None,
+             "2022-01-05 10:00:00", "2022-01-04 00:00:00")]
+    orders = spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"])
+    with pytest.raises(Exception):
+        quarantined_orders(orders.filter("order_id <> 'o3'")).collect()
+    with pytest.raises(Exception):
+        m.clean_orders(orders.filter("order_id <> 'o2'")).collect()
+    assert m.clean_orders(orders.filter("order_id = 'o1'")).count() == 1
