@@ -5,6 +5,7 @@ volume forecast."""
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from latelens.functions.timeparse import days_between, order_month
 from latelens.operators.kmeans import weighted_kmeans
 from latelens.plans.order_level import delivered_orders, distinct_lines, zip_prefix_centroids
-from latelens.session import materialize
+from latelens.session import materialize, shared_dir
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -144,14 +145,21 @@ def _classifier_pipeline():
     return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
-def _without_training_summary(pipeline_model):
-    """The fitted pipeline with its final model copied without the training
-    summary, which holds the session and must not travel inside tasks."""
+def _saved_and_loaded(pipeline_model, spark):
+    """Save the fitted pipeline in the shared folder and load it back.
+
+    The saved model is an artifact that can be reused for later scoring; the
+    loaded copy carries no training summary, which holds the session and must
+    not travel inside tasks.
+    """
+    import uuid
+
     from pyspark.ml import PipelineModel
 
-    stages = list(pipeline_model.stages)
-    stages[-1] = stages[-1].copy()
-    return PipelineModel(stages)
+    path = posixpath.join(shared_dir(spark), "latelens", "models",
+                          f"late_delivery-{uuid.uuid4().hex}")
+    pipeline_model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: DataFrame,
@@ -170,7 +178,7 @@ def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: Dat
         cut = F.to_timestamp_ntz(F.lit(f"{scoring_start} 00:00:00"))
         train = feats.filter(F.col("order_purchase_timestamp") < cut)
         score = feats.filter(F.col("order_purchase_timestamp") >= cut)
-        fitted = _without_training_summary(_classifier_pipeline().fit(train))
+        fitted = _saved_and_loaded(_classifier_pipeline().fit(train), orders.sparkSession)
         scored = fitted.transform(score).select(
             "order_id", vector_to_array("probability")[1].alias("late_probability"))
         return materialize(scored, "late_delivery_scores")

@@ -3,7 +3,9 @@ CSV reader that restores declared column types by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,17 +31,21 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> int:
     """Write ``df`` to ``path``, replacing earlier content; return rows written.
 
-    The count is taken from what was written, never by running the plan a
-    second time: for Parquet it comes from the file footers alone.
+    The plan is never run a second time: for Parquet the count comes from the
+    written files' footers, for other formats from an observation of the
+    rows as they are written.
     """
+    seen = None
+    if fmt != "parquet":
+        seen = Observation(f"written_{uuid.uuid4().hex}")
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("overwrite").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.options(**(options or {})).option("multiLine", "true")
-    return reader.load(path).count()
+    if seen is not None:
+        return int(seen.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_csv(df: DataFrame, path: str) -> int:

@@ -103,3 +103,12 @@ def test_forecast_covers_every_state_and_horizon(spark, mid_dir):
     assert out.count() <= states * models.FORECAST_HORIZON
     assert out.filter(F.col("forecast_orders") < 0).count() == 0
     assert out.select("order_month").distinct().count() == models.FORECAST_HORIZON
+
+
+def test_classifier_after_an_observed_write(spark, small_dir, mid_dir, tmp_out):
+    import os
+
+    from latelens.queries import jobs
+
+    jobs.master_csv_export(spark, small_dir, output=os.path.join(tmp_out, "csv"))
+    assert q.late_delivery_classifier(spark, mid_dir).count() > 0
