@@ -43,24 +43,29 @@ def build_session(app_name: str = "latelens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is read from the session: a directory set with
-    ``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir`` setting.
-    Only when neither is set does it fall back to a folder inside the SQL
-    warehouse (``spark.sql.warehouse.dir``), which a cluster keeps on shared
-    storage, and register that as the checkpoint directory. It never uses a
-    machine-local temporary folder.
+    It is read from the session: the ``spark.checkpoint.dir`` setting, or
+    else the folder given to ``SparkContext.setCheckpointDir`` (Spark keeps
+    its own checkpoints in a per-application subfolder of it; job folders go
+    beside that, so they outlive the application and a restarted streaming
+    job finds its state). Only when neither is set does it fall back to a
+    folder inside the SQL warehouse (``spark.sql.warehouse.dir``), which a
+    cluster keeps on shared storage, and register that as the checkpoint
+    directory. It never uses a machine-local temporary folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if not found:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            found = posixpath.join(warehouse.rstrip("/"), "_latelens_checkpoints")
-            log.warning("spark.checkpoint.dir is unset; using %s", found)
-        sc.setCheckpointDir(found)
-        found = sc.getCheckpointDir() or found
-    return found.rstrip("/")
+    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
+    if not base:
+        current = sc.getCheckpointDir()
+        if current:
+            base = posixpath.dirname(current.rstrip("/"))
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = posixpath.join(warehouse.rstrip("/"), "_latelens_checkpoints")
+        log.warning("spark.checkpoint.dir is unset; using %s", base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

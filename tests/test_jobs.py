@@ -133,3 +133,16 @@ def test_csv_missing_tokens(spark, tmp_out):
     out = read_raw_csv(spark, path, "order_payments", missing=("", "NA")).orderBy("order_id").collect()
     assert [(r.order_id, r.payment_value, r.payment_type) for r in out] == \
         [("o1", 12.5, "voucher"), ("o2", None, None)]
+
+
+def test_job_folders_are_stable_across_applications(spark):
+    from latelens.session import job_dir, shared_dir
+
+    def bare(path):
+        return path.split(":", 1)[1] if path.startswith("file:") else path
+
+    base = bare(shared_dir(spark))
+    per_app = bare(spark.sparkContext.getCheckpointDir())
+    assert per_app.startswith(base)
+    assert job_dir(spark, "x", "/data/raw") == job_dir(spark, "x", "/data/raw/")
+    assert not bare(job_dir(spark, "x", "/data/raw")).startswith(per_app)
