@@ -141,7 +141,7 @@ def _classifier_pipeline():
     features = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["_num_s"],
                                outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=0.01, elasticNetParam=0.0)
+                               regParam=0.03, elasticNetParam=0.0)
     return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
