@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from latelens.llm.line_dedup import remove_repeated_lines
 from latelens.llm.mixing import mix_sources
 from latelens.llm.packing import pack
+from latelens.llm.quality_classifier import fit, quality_score
 from latelens.llm.quality_rules import score_documents
 from latelens.llm.secret_scan import find_secrets, span_text
 from latelens.llm.tokens import Vocabulary, count_tokens
@@ -62,3 +63,16 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the line runs that a document before it already has."""
     cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("row.doc_id", "n_lines", "n_removed", F.col("left").alias("text"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels.
+
+    The other quarter, told by a checksum of the id, is marked as held out.
+    """
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    weights = fit(docs, labels.where(~held_out))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       quality_score(F.col("text"), weights).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
