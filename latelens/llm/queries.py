@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from latelens.llm.line_dedup import remove_repeated_lines
 from latelens.llm.mixing import mix_sources
 from latelens.llm.packing import pack
+from latelens.llm.passages import remove_passages
 from latelens.llm.quality_classifier import fit, quality_score
 from latelens.llm.quality_rules import score_documents
 from latelens.llm.secret_scan import find_secrets, span_text
@@ -76,3 +77,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        quality_score(F.col("text"), weights).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of documents before it."""
+    kept = remove_passages(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
