@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from latelens.llm.line_dedup import remove_repeated_lines
 from latelens.llm.mixing import mix_sources
+from latelens.llm.ngram_join import similar_groups
 from latelens.llm.packing import pack
 from latelens.llm.passages import remove_passages
 from latelens.llm.quality_classifier import fit, quality_score
@@ -83,3 +84,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages of documents before it."""
     kept = remove_passages(read_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document under a Jaccard similarity of 0.9 of three-word sequences."""
+    return similar_groups(read_table(spark, sf_dir, "documents"))
