@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from latelens.llm.line_dedup import remove_repeated_lines
 from latelens.llm.mixing import mix_sources
+from latelens.llm.neighbours import near_copies
 from latelens.llm.ngram_join import similar_groups
 from latelens.llm.packing import pack
 from latelens.llm.passages import remove_passages
@@ -89,3 +90,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of every document under a Jaccard similarity of 0.9 of three-word sequences."""
     return similar_groups(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of at least 0.9."""
+    return near_copies(read_table(spark, sf_dir, "embeddings"))
