@@ -30,8 +30,15 @@ _BLOCKS = 64
 
 #: Prefixes share at least 1 to this many n-grams.
 MOST_SHARED = 4
-#: Cost of verifying a pair, in looked-up n-grams.
+#: Cost of verifying a pair, in looked-up n-grams, and pairs that share an n-gram by chance.
 VERIFY_COST = 20.0
+CHANCE = 1.0
+
+#: Rounds that verify a few partners of every set before all pairs across groups are looked at.
+PARTNER_ROUNDS = 3
+
+#: Bits of the filter that spares most other texts the way to their sets.
+_FILTER_BITS = 1 << 23
 
 
 def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +125,7 @@ def _prefixes(words: int, percent: int, common: np.ndarray):
     usual = float(np.median(common))
 
     def run(batches):
+        seen: set[int] = set()
         for batch in batches:
             for part in by_bytes(batch.column(0)):
                 grams, first = ngram_sets(part, words)
@@ -134,10 +142,17 @@ def _prefixes(words: int, percent: int, common: np.ndarray):
                 for level in range(1, MOST_SHARED + 1):
                     length = np.minimum(base + level, size)
                     met = extra[first[:-1] + length] - extra[first[:-1]]
-                    work = length + met + VERIFY_COST * met / level
+                    work = length + met + VERIFY_COST * (CHANCE + met) / level
                     better = (work < least) & ((level <= size - base) | (level == 1))
                     shared[better], least[better] = level, work[better]
-                keep = place < (base + shared)[of]
+                fresh = np.zeros(len(size), bool)  # copies within a task publish their set once
+                for i, name in enumerate(ids.tolist()):
+                    if name not in seen:
+                        fresh[i] = True
+                        seen.add(name)
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                keep = (place < (base + shared)[of]) & fresh[of]
                 of, place = of[keep], place[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[keep].view(np.int64)), pa.array(ids[of]),
@@ -180,6 +195,65 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v"))
 
 
+def _open(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Prefix entries of n-grams that different groups share, with each set's group."""
+    placed = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shared = placed.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    return materialize(placed.join(shared.where("a != b").select("gram"), "gram"), "open")
+
+
+def _partners(placed: DataFrame, turn: int) -> DataFrame:
+    """For every set the ones before it, in two random orders of all sets, that share enough.
+
+    Near copies share most n-grams and so meet the same partner under each.
+    """
+    group = F.col("component") if "component" in placed.columns else F.col("id")
+    entry = F.struct("id", "shared", group.alias("component"))
+    sides = []
+    for order in (2 * turn, 2 * turn + 1):
+        window = Window.partitionBy("gram").orderBy(F.xxhash64("id", F.lit(order)), "id")
+        sides.append(placed.select(entry.alias("a"), F.lag(entry).over(window).alias("b"), F.lit(order).alias("order")))
+    return (sides[0].unionByName(sides[1]).where("a.component != b.component")
+            .groupBy(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"), "order")
+            .agg(F.count(F.lit(1)).alias("times"), F.min(F.least("a.shared", "b.shared")).alias("needed"))
+            .where("times >= needed").select("u", "v").distinct())
+
+
+def _across(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different groups whose prefixes have enough in common."""
+    a, b = placed.alias("a"), placed.alias("b")
+    return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
+                   & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+                   & (F.greatest("a.level", "b.level") <= F.least("a.shared", "b.shared")))
+            .groupBy(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
+            .agg(F.count(F.lit(1)).alias("times"), F.first(F.least("a.shared", "b.shared")).alias("needed"))
+            .where("times >= needed").select("u", "v"))
+
+
+def _sets_of(pairs: DataFrame, members: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """The whole sets named in ``pairs``, from the text of one member each."""
+    named = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
+    chosen = materialize(members.join(named, "id").groupBy("id").agg(F.min(F.struct("key", "row")).alias("of"))
+                         .select(F.col("of.key").alias("of"), F.col("of.row").alias("of_row")).distinct(), "chosen")
+    # A filter of fixed size keeps most other texts out of the shuffle; the join decides.
+    bit = F.pmod(F.xxhash64("of", "of_row"), F.lit(_FILTER_BITS))
+    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for row in (chosen.groupBy(F.shiftright(bit, 3).alias("byte"))
+                .agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(xxhash64(of, of_row), {_FILTER_BITS}) & 7 as int))"))
+                     .alias("value")).toLocalIterator()):
+        bits[row["byte"]] = row["value"]
+
+    @F.arrow_udf("boolean")
+    def maybe(place: pa.Array) -> pa.Array:
+        at = place.to_numpy()
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return materialize(
+        rows.where(maybe(F.pmod(F.xxhash64("key", "row"), F.lit(_FILTER_BITS))))
+        .join(chosen, F.col("key").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")))
+        .select("text").mapInArrow(_cut_sets(words), "id bigint, grams binary"), "grams")
+
+
 def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """One row per row of ``docs``: the key, ``n_shingles`` and ``component_id``.
@@ -207,47 +281,35 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str
 
     prefixes = rows.select("text").mapInArrow(
         _prefixes(words, percent, common), "gram bigint, id bigint, n int, level int, shared int"
-    ).distinct()
-    gram = Window.partitionBy("gram").orderBy("n", "id")
-    met = materialize(prefixes.select(
-        "*", F.lag("id").over(gram).alias("before"), F.lead("id").over(gram).alias("after"),
-        F.first("id").over(gram).alias("head")).where("before is not null or after is not null")
-        .drop("after"), "prefixes")
-
-    # The text of one member for each set that meets another.
-    chosen = (members.join(met.select("id").distinct(), "id").groupBy("id")
-              .agg(F.min(F.struct("key", "row")).alias("of")).select("of.*").distinct()
-              .select(F.col("key").alias("of"), F.col("row").alias("of_row")))
-    sets = materialize(rows.join(chosen, F.col("key").eqNullSafe(F.col("of"))
-                                 & (F.col("row") == F.col("of_row")))
-                       .select("text").mapInArrow(_cut_sets(words), "id bigint, grams binary"), "grams")
-
-    # First, the partners that share most with a set among its neighbours in the lists.
-    near = met.where("before is not null").select(
-        "id", F.explode(F.array_distinct(F.array("before", "head"))).alias("other"))
-    best = Window.partitionBy("id").orderBy(F.desc("times"), "other")
-    tried = (near.groupBy("id", "other").agg(F.count(F.lit(1)).alias("times"))
-             .withColumn("place", F.row_number().over(best)).where("place <= 3")
-             .select(F.least("id", "other").alias("u"), F.greatest("id", "other").alias("v")).distinct())
-    links = materialize(_similar(tried, sets, percent), "links")
-    groups = connected_components(links).select(F.col("node").alias("id"), "component")
-
-    # Then every pair of different groups that shares enough of its prefixes.
-    placed = met.select("gram", "id", "n", "level", "shared").join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    open_grams = placed.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")
-                                            ).where("a != b").select("gram")
-    placed = materialize(placed.join(open_grams, "gram"), "open")
-    a, b = placed.alias("a"), placed.alias("b")
-    across = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
-                     & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-                     & (F.greatest("a.level", "b.level") <= F.least("a.shared", "b.shared")))
-              .groupBy(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
-              .agg(F.count(F.lit(1)).alias("times"),
-                   F.first(F.least("a.shared", "b.shared")).alias("needed"))
-              .where("times >= needed").select("u", "v"))
-    links = links.unionByName(_similar(across, sets, percent))
-    groups = connected_components(links).select(F.col("node").alias("of"), "component")
+    ).repartition("gram").distinct()
+    gram = Window.partitionBy("gram").orderBy("id")
+    met = materialize(prefixes.select("*", F.lag("id").over(gram).alias("before"),
+                                      F.lead("id").over(gram).alias("after"))
+                      .where("before is not null or after is not null").drop("before", "after"), "prefixes")
+
+    links = groups = done = None
+
+    def fresh(pairs: DataFrame) -> DataFrame:
+        """Pairs that have not been verified yet."""
+        return materialize(pairs if done is None else pairs.join(done, ["u", "v"], "left_anti"), "pairs")
+
+    for turn in range(PARTNER_ROUNDS):
+        placed = met if groups is None else _open(met, groups)
+        tried = fresh(_partners(placed, turn))
+        if tried.isEmpty():
+            break
+        done = tried if done is None else done.unionByName(tried)
+        found = materialize(_similar(tried, _sets_of(tried, members, rows, words), percent), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links).select(F.col("node").alias("id"), "component")
+    if links is None:
+        groups = members.where("false").select(F.col("id").alias("of"), F.col("id").alias("component"))
+    else:
+        across = fresh(_across(_open(met, groups), percent))
+        if not across.isEmpty():
+            links = links.unionByName(_similar(across, _sets_of(across, members, rows, words), percent))
+            groups = connected_components(links).select(F.col("node").alias("id"), "component")
+        groups = groups.withColumnRenamed("id", "of")
 
     joined = members.join(groups, F.col("id") == F.col("of"), "left").withColumn(
         "component", F.coalesce("component", "id"))
@@ -262,5 +324,7 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, key:
                        text: str = "text") -> DataFrame:
     """``docs`` without the rows whose key isn't the smallest of its group; all columns stay."""
     groups = similar_groups(docs, words, percent, key, text)
-    others = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other")).distinct()
+    # Stored, so that Spark knows its size and can spare the documents a shuffle.
+    others = materialize(groups.where(F.col(key) != F.col("component_id"))
+                         .select(F.col(key).alias("_other")).distinct(), "others")
     return docs.join(others, docs[key] == F.col("_other"), "left_anti")
