@@ -164,15 +164,22 @@ def _prefixes(words: int, percent: int, common: np.ndarray):
     return run
 
 
-def _cut_sets(words: int):
+def _cut_sets(words: int, bits: np.ndarray):
+    """The sets of texts whose place is marked in ``bits``."""
+
     def run(batches):
         for batch in batches:
-            for part in by_bytes(batch.column(0)):
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            at = 0
+            for part in by_bytes(batch.column(3)):
                 grams, first = ngram_sets(part, words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_ids(grams, first)),
+                    [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
+                     pa.array(_set_ids(grams, first)),
                      pa.array([grams[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
-                              pa.binary())], names=["id", "grams"])
+                              pa.binary())], names=["key", "row", "id", "grams"])
+                at += len(part)
 
     return run
 
@@ -235,23 +242,18 @@ def _sets_of(pairs: DataFrame, members: DataFrame, rows: DataFrame, words: int)
     named = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
     chosen = materialize(members.join(named, "id").groupBy("id").agg(F.min(F.struct("key", "row")).alias("of"))
                          .select(F.col("of.key").alias("of"), F.col("of.row").alias("of_row")).distinct(), "chosen")
-    # A filter of fixed size keeps most other texts out of the shuffle; the join decides.
-    bit = F.pmod(F.xxhash64("of", "of_row"), F.lit(_FILTER_BITS))
+    # A filter of fixed size spares most other texts this step; the join then decides.
     bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for row in (chosen.groupBy(F.shiftright(bit, 3).alias("byte"))
-                .agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(xxhash64(of, of_row), {_FILTER_BITS}) & 7 as int))"))
-                     .alias("value")).toLocalIterator()):
+    place = f"pmod(xxhash64(of, of_row), {_FILTER_BITS})"
+    for row in (chosen.groupBy(F.expr(f"shiftright({place}, 3)").alias("byte"))
+                .agg(F.bit_or(F.expr(f"shiftleft(1, cast({place} & 7 as int))")).alias("value"))
+                .toLocalIterator()):
         bits[row["byte"]] = row["value"]
-
-    @F.arrow_udf("boolean")
-    def maybe(place: pa.Array) -> pa.Array:
-        at = place.to_numpy()
-        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return materialize(
-        rows.where(maybe(F.pmod(F.xxhash64("key", "row"), F.lit(_FILTER_BITS))))
-        .join(chosen, F.col("key").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")))
-        .select("text").mapInArrow(_cut_sets(words), "id bigint, grams binary"), "grams")
+    kind = rows.schema["key"].dataType.simpleString()
+    found = rows.select("key", "row", F.pmod(F.xxhash64("key", "row"), F.lit(_FILTER_BITS)).alias("place"),
+                        "text").mapInArrow(_cut_sets(words, bits), f"key {kind}, row bigint, id bigint, grams binary")
+    return materialize(found.join(chosen, F.col("key").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")))
+                       .select("id", "grams"), "grams")
 
 
 def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id",

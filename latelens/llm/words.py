@@ -117,11 +117,13 @@ def document_of(first: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
-def by_bytes(texts: pa.Array, limit: int = 4 << 20):
+def by_bytes(texts: pa.Array, limit: int = 2 << 20):
     """Cut a text column into slices of about ``limit`` bytes; a longer text gets its own."""
-    offsets = text_buffer(texts)[1]
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     at = 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         yield texts.slice(at, upto - at)
         at = upto
+    pa.default_memory_pool().release_unused()
