@@ -39,21 +39,18 @@ def cents_to_money(c) -> Column:
     return _col(c).cast("double") / F.lit(100.0)
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """floor(a / b) for BIGINT a >= 0, b > 0, exact (a - a mod b is a multiple of b)."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
-
-
 def ratio_hundredths(n, d) -> Column:
     """round(100 * n / d) half away from zero, as an exact BIGINT; null when d <= 0.
 
     ``n`` and ``d`` are integral columns; ``(200|n| + d) div 2d`` is the
-    half-up rounding of 100|n|/d.
+    half-up rounding of 100|n|/d. The numerator is a wide decimal and the
+    division an integer one, so sums of any BIGINT size stay exact.
     """
     n = _col(n).cast("long")
     d = _col(d).cast("long")
-    q = _floor_div(F.abs(n) * 200 + d, d * 2)
-    return F.when(d > 0, F.signum(n).cast("long") * q)
+    wide = F.when(d > 0, d).cast("decimal(20,0)")
+    q = F.call_function("div", F.abs(n.cast("decimal(20,0)")) * 200 + wide, wide * 2)
+    return F.when(n < 0, -q).otherwise(q)
 
 
 def ratio_round2(n, d) -> Column:

@@ -217,8 +217,11 @@ def order_volume_forecast(orders: DataFrame, customers: DataFrame,
     last = monthly.agg(F.max("t").alias("t1"))
     grid = states.withColumn("t1", last.select("t1").scalar())
     filled = (grid.select("customer_state", F.explode(F.sequence("t0", "t1")).alias("t"))
-              .join(monthly.select("customer_state", "t", "orders"), ["customer_state", "t"], "left")
-              .fillna({"orders": 0}))
+              .join(monthly.select(F.col("customer_state").alias("of_state"), F.col("t").alias("of_t"),
+                                   "orders"),
+                    F.col("customer_state").eqNullSafe(F.col("of_state"))
+                    & (F.col("t") == F.col("of_t")), "left")
+              .select("customer_state", "t", F.coalesce("orders", F.lit(0)).alias("orders")))
     fit = filled.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("orders").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"),
@@ -231,7 +234,8 @@ def order_volume_forecast(orders: DataFrame, customers: DataFrame,
                                                   / F.col("n"))
     trend = F.col("a") + F.col("b") * F.col("t")
     moy = F.pmod(F.col("t"), F.lit(12))
-    seasonal = (filled.join(model.select("customer_state", "a", "b"), "customer_state")
+    seasonal = (filled.join(model.select(F.col("customer_state").alias("of_state"), "a", "b"),
+                            F.col("customer_state").eqNullSafe(F.col("of_state")))
                 .groupBy(moy.alias("moy"))
                 .agg((F.sum("orders") / F.sum(F.greatest(trend, F.lit(1e-9)))).alias("factor")))
     future = model.select("customer_state", "a", "b",

@@ -112,3 +112,19 @@ def test_classifier_after_an_observed_write(spark, small_dir, mid_dir, tmp_out):
 
     jobs.master_csv_export(spark, small_dir, output=os.path.join(tmp_out, "csv"))
     assert q.late_delivery_classifier(spark, mid_dir).count() > 0
+
+
+def test_forecast_counts_orders_without_a_state(spark):
+    """Five orders a month, none with a known customer: the forecast stays at five."""
+    from latelens.plans import models
+
+    orders = [(f"o{m}-{i}", "nobody", "delivered", f"2022-{m:02d}-05 10:00:00") for m in range(1, 13)
+              for i in range(5)]
+    given = spark.createDataFrame(orders, "order_id string, customer_id string, order_status string, "
+                                          "order_purchase_timestamp string")
+    for column in ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date",
+                   "order_estimated_delivery_date"):
+        given = given.withColumn(column, given.order_purchase_timestamp)
+    customers = spark.createDataFrame([("somebody", "SP")], "customer_id string, customer_state string")
+    got = models.order_volume_forecast(given, customers).collect()
+    assert got and all(row.customer_state is None and abs(row.forecast_orders - 5) < 1e-6 for row in got)

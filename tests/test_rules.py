@@ -243,3 +243,17 @@ def test_malformed_times_fail_the_cleaning_and_the_quarantine(spark):
     with pytest.raises(Exception):
         m.clean_orders(orders.filter("order_id <> 'o2'")).collect()
     assert m.clean_orders(orders.filter("order_id = 'o1'")).count() == 1
+
+
+def test_ratio_rounding_is_exact_for_sums_beyond_doubles(spark):
+    import random
+
+    from latelens.functions.rounding import ratio_hundredths
+
+    r = random.Random(8)
+    pairs = [(r.randint(2**55, 2**62), r.randint(10**10, 10**13)) for _ in range(300)]
+    pairs += [(-5, 1000), (5, 1000), (0, 7), (2**62, 2**62), (3, 0), (-(2**60) - 1, 2**20)]
+    rows = spark.createDataFrame(pairs, "n long, d long").select("n", "d", ratio_hundredths("n", "d").alias("q"))
+    for n, d, q in rows.collect():
+        want = None if d == 0 else (abs(n) * 200 + d) // (2 * d) * (-1 if n < 0 else 1)
+        assert q == want
