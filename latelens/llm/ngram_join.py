@@ -11,13 +11,19 @@ Equal sets are one set throughout. First every set is verified against few
 promising partners and groups are formed; then only pairs across groups are
 looked at, all of them. Large groups of near copies thus cost about one
 comparison for each member, and no link that joins two groups is missed.
+
+Families of texts from one template share most n-grams even where they are not
+similar enough to link. The members of a family are compared with one of them,
+its hub, and from then on by what they have more or less than the hub: two
+members that both differ from it can only be similar if they differ in the same
+way. So the members are joined on the rarest of these differences.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelens.llm.components import connected_components
@@ -35,7 +41,10 @@ VERIFY_COST = 20.0
 CHANCE = 1.0
 
 #: Rounds that verify a few partners of every set before all pairs across groups are looked at.
-PARTNER_ROUNDS = 3
+PARTNER_ROUNDS = 1
+
+#: N-grams that at least so many prefixes hold make families. Any number gives the same results.
+CROWD = 8
 
 #: Bits of the filter that spares most other texts the way to their sets.
 _FILTER_BITS = 1 << 23
@@ -202,6 +211,80 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v"))
 
 
+def _hubs(met: DataFrame) -> DataFrame:
+    """Sets with n-grams that many prefixes hold, each with the ``hub`` that it meets most.
+
+    The hub of an n-gram is the one of its sets that meets most others.
+    """
+    held = met.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= CROWD)
+    entries = met.select("gram", "id").join(held, "gram")
+    weights = entries.groupBy("id").agg(F.sum("held").alias("weight"))
+    entries = entries.select("gram", "id").join(weights, "id")
+    hubs = entries.groupBy("gram").agg(F.max(F.struct("weight", "id")).alias("hub"))
+    return (entries.join(hubs, "gram").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("times"))
+            .groupBy("id").agg(F.max(F.struct("times", "hub")).alias("best"))
+            .select("id", F.col("best.hub.id").alias("hub")))
+
+
+def _close_enough(apart: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets of ``sizes`` together, with ``apart`` n-grams in only one of them, are similar."""
+    return (100 + percent) * apart <= (100 - percent) * sizes
+
+
+def _families(hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets near their hub: ``id``, ``hub``, both sizes and the n-grams that only one has."""
+    least = min(percent, 50)
+
+    @F.arrow_udf("array<bigint>")
+    def differences(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(left, right):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            apart = np.setxor1d(a, b, assume_unique=True).view(np.int64)
+            near = (100 + least) * len(apart) <= (100 - least) * (len(a) + len(b))
+            out.append(apart if near else None)
+        return pa.array(out, pa.list_(pa.int64()))
+
+    own = sets.select("id", F.col("grams").alias("own"))
+    other = sets.select(F.col("id").alias("hub"), F.col("grams").alias("other"))
+    return (hubs.join(own, "id").join(other, "hub")
+            .select("id", "hub", F.expr("length(own) div 8").alias("n"),
+                    F.expr("length(other) div 8").alias("hub_n"), differences("own", "other").alias("apart"))
+            .where("apart is not null"))
+
+
+def _within_families(families: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (u, v) of sets that have the same hub but are in different groups.
+
+    The hub itself is in the group of all that is similar to it, so of such a
+    pair at least one set is not, and both must differ from the hub in the same
+    n-grams: the more, the more they differ from it.
+    """
+    placed = families.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("hub").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    placed = materialize(placed.join(mixed.where("a != b").select("hub"), "hub")
+                         .withColumn("d", F.size("apart")), "families")
+    entries = placed.select("hub", "id", "component", "n", "d", F.explode("apart").alias("gram"))
+    held = entries.groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("held"))
+    rarest = Window.partitionBy("id").orderBy("held", "gram")
+    # ``rest`` counts the differences from this one on: a pair can't share more if it is the first.
+    entries = (entries.join(held, ["hub", "gram"])
+               .withColumn("rest", F.col("d") - F.row_number().over(rarest) + 1)
+               .where((F.col("held") > 1) & (percent * (F.col("d") - F.col("rest")) <= (100 - percent) * F.col("n"))))
+    a, b = entries.alias("a"), entries.alias("b")
+    pairs = (a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.gram") == F.col("b.gram"))
+                    & (F.col("a.component") < F.col("b.component"))
+                    & _close_enough(F.col("a.d") + F.col("b.d") - 2 * F.least("a.rest", "b.rest"),
+                                    F.col("a.n") + F.col("b.n"), percent))
+             .select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct())
+    left = placed.select(F.col("id").alias("u"), F.struct("n", "d", "apart").alias("a"))
+    right = placed.select(F.col("id").alias("v"), F.struct("n", "d", "apart").alias("b"))
+    both = F.size(F.array_intersect("a.apart", "b.apart"))
+    return (pairs.join(left, "u").join(right, "v")
+            .where(_close_enough(F.col("a.d") + F.col("b.d") - 2 * both, F.col("a.n") + F.col("b.n"), percent))
+            .select("u", "v"))
+
+
 def _open(met: DataFrame, groups: DataFrame) -> DataFrame:
     """Prefix entries of n-grams that different groups share, with each set's group."""
     placed = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -226,10 +309,14 @@ def _partners(placed: DataFrame, turn: int) -> DataFrame:
             .where("times >= needed").select("u", "v").distinct())
 
 
-def _across(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets from different groups whose prefixes have enough in common."""
+def _across(placed: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different groups and families whose prefixes have enough in common."""
+    placed = placed.join(families.select("id", "hub"), "id", "left").withColumn("hub", F.coalesce("hub", "id"))
+    mixed = placed.groupBy("gram").agg(F.min("hub").alias("x"), F.max("hub").alias("y"))
+    placed = placed.join(mixed.where("x != y").select("gram"), "gram")
     a, b = placed.alias("a"), placed.alias("b")
     return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
+                   & (F.col("a.hub") != F.col("b.hub"))
                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
                    & (F.greatest("a.level", "b.level") <= F.least("a.shared", "b.shared")))
             .groupBy(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
@@ -289,29 +376,28 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str
                                       F.lead("id").over(gram).alias("after"))
                       .where("before is not null or after is not null").drop("before", "after"), "prefixes")
 
-    links = groups = done = None
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(links).select(F.col("node").alias("id"), "component")
+
+    hubs = materialize(_hubs(met), "hubs")
+    done = hubs.where("id != hub").select(F.least("id", "hub").alias("u"), F.greatest("id", "hub").alias("v"))
+    families = materialize(_families(hubs, _sets_of(done, members, rows, words), percent), "families")
+    links = families.where(_close_enough(F.size("apart"), F.col("n") + F.col("hub_n"), percent)).select(
+        F.col("id").alias("u"), F.col("hub").alias("v"))
+    groups = components(links)
 
-    def fresh(pairs: DataFrame) -> DataFrame:
-        """Pairs that have not been verified yet."""
-        return materialize(pairs if done is None else pairs.join(done, ["u", "v"], "left_anti"), "pairs")
+    def verified(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs that have not been verified yet, and the similar ones of them."""
+        fresh = materialize(pairs.join(done, ["u", "v"], "left_anti"), "pairs")
+        return fresh, materialize(_similar(fresh, _sets_of(fresh, members, rows, words), percent), "links")
 
     for turn in range(PARTNER_ROUNDS):
-        placed = met if groups is None else _open(met, groups)
-        tried = fresh(_partners(placed, turn))
-        if tried.isEmpty():
-            break
-        done = tried if done is None else done.unionByName(tried)
-        found = materialize(_similar(tried, _sets_of(tried, members, rows, words), percent), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).select(F.col("node").alias("id"), "component")
-    if links is None:
-        groups = members.where("false").select(F.col("id").alias("of"), F.col("id").alias("component"))
-    else:
-        across = fresh(_across(_open(met, groups), percent))
-        if not across.isEmpty():
-            links = links.unionByName(_similar(across, _sets_of(across, members, rows, words), percent))
-            groups = connected_components(links).select(F.col("node").alias("id"), "component")
-        groups = groups.withColumnRenamed("id", "of")
+        tried, found = verified(_partners(_open(met, groups), turn))
+        done, links = done.unionByName(tried), links.unionByName(found)
+        groups = components(links)
+    links = links.unionByName(_within_families(families, groups, percent)).unionByName(
+        verified(_across(_open(met, groups), families, percent))[1])
+    groups = components(links).withColumnRenamed("id", "of")
 
     joined = members.join(groups, F.col("id") == F.col("of"), "left").withColumn(
         "component", F.coalesce("component", "id"))
