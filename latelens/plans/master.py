@@ -163,12 +163,14 @@ def add_delivery_measures(df: DataFrame) -> DataFrame:
             }).drop("_ratio"))
 
 
-def master_from_lines(orders: DataFrame, customers: DataFrame, lines: DataFrame,
+def master_from_lines(orders: DataFrame, customers: DataFrame | None, lines: DataFrame,
                       payments: DataFrame, with_products: bool = True) -> DataFrame:
     """The master from raw orders, customers and payments plus lines already
     enriched by ``enrich_lines``. ``with_products`` says whether the lines carry
     the product lookup (then a missing English name becomes 'Unknown')."""
-    order_rows = clean_orders(orders).join(clean_customers(customers), "customer_id", "left")
+    order_rows = clean_orders(orders)
+    if customers is not None:
+        order_rows = order_rows.join(clean_customers(customers), "customer_id", "left")
     joined = order_rows.join(lines, "order_id", "left").join(payments, "order_id", "left")
     if with_products:
         joined = joined.withColumn(
@@ -178,14 +180,14 @@ def master_from_lines(orders: DataFrame, customers: DataFrame, lines: DataFrame,
     return enriched.select(*[c for c in MASTER_COLUMNS if c in enriched.columns])
 
 
-def build_master(orders: DataFrame, customers: DataFrame, items: DataFrame,
+def build_master(orders: DataFrame, customers: DataFrame | None, items: DataFrame,
                  payments: DataFrame, products: DataFrame | None, sellers: DataFrame | None,
                  translation: DataFrame | None) -> DataFrame:
     """Clean, join and enrich the seven raw tables into the master table.
 
     The row grain comes from orders, lines and payments. Customers,
     products, sellers and translations are lookups, unique on their keys, so
-    they never add or remove rows; passing ``products`` (with
+    they never add or remove rows; passing ``customers``, ``products`` (with
     ``translation``) or ``sellers`` as None skips that lookup and leaves its
     columns out, for plans that do not read them.
     """
@@ -194,10 +196,11 @@ def build_master(orders: DataFrame, customers: DataFrame, items: DataFrame,
     return master_from_lines(orders, customers, lines, payments, products is not None)
 
 
-def master_from_raw(raw: RawTables, products: bool = True, sellers: bool = True) -> DataFrame:
-    """The master over a folder of raw tables; the product (with translation)
-    and seller lookups can be left out when their columns are not needed."""
-    return build_master(raw.shop_orders, raw.shop_customers, raw.order_items,
+def master_from_raw(raw: RawTables, products: bool = True, sellers: bool = True,
+                    customers: bool = True) -> DataFrame:
+    """The master over a folder of raw tables; the product (with translation),
+    seller and customer lookups can be left out when their columns are not needed."""
+    return build_master(raw.shop_orders, raw.shop_customers if customers else None, raw.order_items,
                         raw.order_payments, raw.products if products else None,
                         raw.sellers if sellers else None,
                         raw.category_translation if products else None)

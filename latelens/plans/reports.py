@@ -303,6 +303,9 @@ def state_scorecard(summary: DataFrame, stats: DataFrame | None = None) -> DataF
 # (seller_city) or the product lookup (the English category). The others run
 # without those joins when planned straight from the raw tables.
 NEEDS_SELLERS = frozenset({"top_sellers"})
+# Reports that read no column of the customers.
+NEEDS_NO_CUSTOMERS = frozenset({"severity_mean_days_late", "top_freight_categories", "top_sellers",
+                                "running_revenue", "category_revenue_rank"})
 NEEDS_PRODUCTS = frozenset({"top_freight_categories", "top_categories_per_state",
                             "category_revenue_rank"})
 

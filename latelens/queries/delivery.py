@@ -59,7 +59,8 @@ def _report(name: str):
     def run(spark: SparkSession, raw_dir: str) -> DataFrame:
         master = master_from_raw(RawTables(spark, raw_dir),
                                  products=name in reports.NEEDS_PRODUCTS,
-                                 sellers=name in reports.NEEDS_SELLERS)
+                                 sellers=name in reports.NEEDS_SELLERS,
+                                 customers=name not in reports.NEEDS_NO_CUSTOMERS)
         return transform(summary_of(master))
 
     run.__name__ = name

@@ -87,6 +87,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list:
+    """The Hadoop file statuses of all paths that ``pattern`` matches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.globStatus(path) or [])
+
+
 def materialize(df, job: str):
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latelens.operators.versioned import commit_new_version, read_current
+from latelens.session import matching
 from latelens.sources.raw import RAW_SCHEMAS
 
 
@@ -14,15 +16,22 @@ def stream_raw(spark: SparkSession, source_dir: str, table: str, pattern: str |
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` that appear in ``source_dir``.
 
-    ``pattern`` selects the files (default ``<table>.parquet``, a single
-    extract; a landing folder of many files uses e.g. ``*.parquet``). Files
-    are picked up oldest first, ``max_files_per_trigger`` at a time.
+    The table is ``<table>.parquet``, one file or a folder of files. With
+    ``pattern``, it is every file of ``source_dir`` with such a name instead,
+    e.g. ``*.parquet`` for a landing folder. Files are picked up oldest first,
+    ``max_files_per_trigger`` at a time. Fails if there is no file to begin with.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", pattern or f"{table}.parquet"))
+    name = pattern or f"{table}.parquet"
+    path = posixpath.join(source_dir, name)
+    found = matching(spark, path)
+    if not found:
+        raise FileNotFoundError(f"nothing to stream at {path}")
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    if pattern is None and found[0].isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", name).parquet(source_dir)
 
 
 def keyed_merge(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:

@@ -22,12 +22,9 @@ from latelens.session import job_dir, materialize
 from latelens.sources.raw import RawTables
 from latelens.streaming.io import keyed_merge, run_to_end, stream_raw
 
-# How long after later purchases an order may still arrive and be counted.
-ALLOWED_LATENESS = "61 days"
-
 # Layout version of the streaming plans. Saved progress and state only fit the
 # plan that wrote them, so a changed plan starts from folders of its own.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _dirs(spark: SparkSession, job: str, source: str, state_dir: str | None):
@@ -105,21 +102,17 @@ def streaming_state_late_rates(spark: SparkSession, raw_dir: str, source_dir: st
 
 def streaming_monthly_orders(spark: SparkSession, raw_dir: str, source_dir: str | None = None,
                              pattern: str | None = None, state_dir: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             allowed_lateness: str = ALLOWED_LATENESS) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered and late orders per purchase month from a stream of raw orders.
 
-    A watermark on the purchase time keeps each order's de-duplication state
-    for ``allowed_lateness`` beyond the latest purchase seen, so orders that
-    arrive late still count and repeats count once; after that the state is
-    dropped, which bounds it. Month counts are merged into a versioned table.
+    An order counts once, in the month of its purchase, however late or often
+    it arrives: every id seen stays in the state store, and no watermark drops
+    orders. Month counts are merged into a versioned table.
     """
     source = source_dir or raw_dir
     checkpoint, table = _dirs(spark, "streaming_monthly", source, state_dir)
     counts = (_delivered_stream(spark, source, pattern, max_files_per_trigger)
-              .withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-              .withWatermark("_event_time", allowed_lateness)
-              .dropDuplicates(["order_id", "_event_time"])
+              .dropDuplicates(["order_id"])
               .groupBy(order_month("order_purchase_timestamp").alias("order_month"))
               .agg(F.count(F.lit(1)).alias("delivered_orders"),
                    F.sum("late").cast("long").alias("late_orders")))

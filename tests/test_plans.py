@@ -43,13 +43,15 @@ def test_status_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
 
 
-def test_unused_columns_are_not_read(spark, small_dir):
-    plan = plan_of(delivery.orders_by_delivery_status(spark, small_dir))
-    assert "ReadSchema: struct<order_id:string,order_payments" not in plan
-    for line in plan.splitlines():
-        if "order_items.parquet" in line:
-            assert "ReadSchema: struct<order_id:string>" in line
-    assert "products.parquet" not in plan and "sellers.parquet" not in plan
+@pytest.mark.parametrize("name", [
+    "severity_mean_days_late", "top_freight_categories", "top_sellers", "running_revenue",
+    "category_revenue_rank", "describe_numeric", "freight_ratio_distribution", "value_counts",
+    "untranslated_categories"])
+def test_customers_are_not_read_for_nothing(spark, small_dir, name):
+    query = getattr(delivery, name, None) or getattr(profiles, name)
+    plan = plan_of(query(spark, small_dir))
+    assert "shop_customers" not in plan
+    assert "shop_customers" in plan_of(delivery.state_scorecard(spark, small_dir))
 
 
 def test_running_total_has_no_unpartitioned_window_over_rows(spark, small_dir):

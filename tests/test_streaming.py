@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from latelens.plans.order_level import delivered_orders
@@ -33,9 +34,10 @@ def _split(spark, raw_dir, table, folder, parts):
     return files
 
 
-def _land(spark, staged, landing, index):
+def _land(spark, staged, landing, index, turn=0):
     name = [f for f in os.listdir(staged[index]) if f.endswith(".parquet")][0]
-    os.link(os.path.join(staged[index], name), os.path.join(landing, f"batch{index:03d}.parquet"))
+    os.link(os.path.join(staged[index], name),
+            os.path.join(landing, f"batch{index:03d}-{turn}.parquet"))
 
 
 def test_master_stream_restarts_without_loss_or_doubles(spark, small_dir, tmp_out):
@@ -78,9 +80,36 @@ def test_seller_revenue_stream_counts_each_line_once(spark, small_dir, tmp_out):
     os.makedirs(landing)
     state = os.path.join(tmp_out, "state")
     for i in range(2):
+        # The same file lands under two names: every line arrives twice.
         _land(spark, staged, landing, i)
-        # Land the same file again under a new name: every line arrives twice.
+        _land(spark, staged, landing, i, turn=1)
         out = sj.streaming_seller_revenue(spark, small_dir, source_dir=landing,
                                           pattern="*.parquet", state_dir=state)
     lines = read_raw(spark, small_dir, "order_items").select("order_id", "order_item_id").distinct()
     assert out.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_folder_tables_stream_and_late_orders_count(spark, small_dir, tmp_out):
+    orders = read_raw(spark, small_dir, "shop_orders")
+    table = os.path.join(tmp_out, "shop_orders.parquet")
+    orders.repartition(3).write.parquet(table)
+    state = os.path.join(tmp_out, "state")
+
+    def months():
+        out = sj.streaming_monthly_orders(spark, tmp_out, state_dir=state)
+        return {r["order_month"]: r["delivered_orders"] for r in out.collect()}
+
+    first = months()
+    assert sum(first.values()) == delivered_orders(orders).count()
+    # Made up for the test: an order bought long before all others, arriving last and twice.
+    late = orders.where("order_status = 'delivered' and order_delivered_customer_date is not null").limit(1)
+    late.withColumns({"order_id": F.lit("late"), "order_purchase_timestamp": F.lit("2001-01-05 10:00:00")}
+                     ).select(*orders.columns).write.mode("append").parquet(table)
+    assert months() == {**first, "2001-01": 1}
+    spark.read.parquet(table).where("order_id = 'late'").coalesce(1).write.mode("append").parquet(table)
+    assert months() == {**first, "2001-01": 1}
+
+
+def test_a_missing_table_is_an_error(spark, tmp_out):
+    with pytest.raises(FileNotFoundError):
+        sj.streaming_monthly_orders(spark, tmp_out, state_dir=os.path.join(tmp_out, "state"))
