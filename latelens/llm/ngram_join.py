@@ -40,6 +40,9 @@ MOST_SHARED = 4
 VERIFY_COST = 20.0
 CHANCE = 1.0
 
+#: Bytes of text whose n-grams a task holds at once; a longer text is held alone.
+SLICE_BYTES = 1 << 19
+
 #: Rounds that verify a few partners of every set before all pairs across groups are looked at.
 PARTNER_ROUNDS = 1
 
@@ -94,7 +97,7 @@ def _summarise(words: int):
         kind = None
         for batch in batches:
             kind, at = batch.column(0).type, 0
-            for part in by_bytes(batch.column(2)):
+            for part in by_bytes(batch.column(2), SLICE_BYTES):
                 grams, first = ngram_sets(part, words)
                 counts += np.bincount(_counter(grams), minlength=COUNTERS)
                 sizes, none = np.diff(first), pa.nulls(len(part))
@@ -136,7 +139,7 @@ def _prefixes(words: int, percent: int, common: np.ndarray):
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
-            for part in by_bytes(batch.column(0)):
+            for part in by_bytes(batch.column(0), SLICE_BYTES):
                 grams, first = ngram_sets(part, words)
                 ids, size = _set_ids(grams, first), np.diff(first)
                 of = np.repeat(np.arange(len(size)), size)
@@ -181,7 +184,7 @@ def _cut_sets(words: int, bits: np.ndarray):
             at = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             at = 0
-            for part in by_bytes(batch.column(3)):
+            for part in by_bytes(batch.column(3), SLICE_BYTES):
                 grams, first = ngram_sets(part, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
