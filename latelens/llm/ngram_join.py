@@ -189,8 +189,8 @@ def _cut_sets(words: int, bits: np.ndarray):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
                      pa.array(_set_ids(grams, first)),
-                     pa.array([grams[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
-                              pa.binary())], names=["key", "row", "id", "grams"])
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(grams.view(np.int64)))],
+                    names=["key", "row", "id", "grams"])
                 at += len(part)
 
     return run
@@ -199,19 +199,11 @@ def _cut_sets(words: int, bits: np.ndarray):
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose sets are similar, by comparing them whole."""
 
-    @F.arrow_udf("boolean")
-    def check(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
-
     left = sets.select(F.col("id").alias("u"), F.col("grams").alias("left"))
     right = sets.select(F.col("id").alias("v"), F.col("grams").alias("right"))
-    return (pairs.join(left, "u").join(right, "v").where(check("left", "right"))
-            .select("u", "v"))
+    apart = F.size("left") + F.size("right") - 2 * F.size(F.array_intersect("left", "right"))
+    return (pairs.join(left, "u").join(right, "v")
+            .where(_close_enough(apart, F.size("left") + F.size("right"), percent)).select("u", "v"))
 
 
 def _hubs(met: DataFrame) -> DataFrame:
@@ -238,22 +230,16 @@ def _families(hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The sets near their hub: ``id``, ``hub``, both sizes and the n-grams that only one has."""
     least = min(percent, 50)
 
-    @F.arrow_udf("array<bigint>")
-    def differences(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            apart = np.setxor1d(a, b, assume_unique=True).view(np.int64)
-            near = (100 + least) * len(apart) <= (100 - least) * (len(a) + len(b))
-            out.append(apart if near else None)
-        return pa.array(out, pa.list_(pa.int64()))
-
     own = sets.select("id", F.col("grams").alias("own"))
-    other = sets.select(F.col("id").alias("hub"), F.col("grams").alias("other"))
+    # Few sets are hubs: only those go to the members.
+    other = sets.join(hubs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").select(
+        F.col("id").alias("hub"), F.col("grams").alias("other"))
+    apart = F.col("n") + F.col("hub_n") - 2 * F.size(F.array_intersect("own", "other"))
     return (hubs.join(own, "id").join(other, "hub")
-            .select("id", "hub", F.expr("length(own) div 8").alias("n"),
-                    F.expr("length(other) div 8").alias("hub_n"), differences("own", "other").alias("apart"))
-            .where("apart is not null"))
+            .withColumns({"n": F.size("own").cast("bigint"), "hub_n": F.size("other").cast("bigint")})
+            .where(_close_enough(apart, F.col("n") + F.col("hub_n"), least))
+            .select("id", "hub", "n", "hub_n", F.concat(
+                F.array_except("own", "other"), F.array_except("other", "own")).alias("apart")))
 
 
 def _within_families(families: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -341,7 +327,7 @@ def _sets_of(pairs: DataFrame, members: DataFrame, rows: DataFrame, words: int)
         bits[row["byte"]] = row["value"]
     kind = rows.schema["key"].dataType.simpleString()
     found = rows.select("key", "row", F.pmod(F.xxhash64("key", "row"), F.lit(_FILTER_BITS)).alias("place"),
-                        "text").mapInArrow(_cut_sets(words, bits), f"key {kind}, row bigint, id bigint, grams binary")
+                        "text").mapInArrow(_cut_sets(words, bits), f"key {kind}, row bigint, id bigint, grams array<bigint>")
     return materialize(found.join(chosen, F.col("key").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")))
                        .select("id", "grams"), "grams")
 
