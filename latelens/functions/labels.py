@@ -68,6 +68,24 @@ def cost_category(delivery_cost) -> Column:
     return F.when(c > 20, "High").when(c > 10, "Medium").otherwise("Low")
 
 
+# States of each region of the country.
+COUNTRY_REGIONS = {
+    "North": ("AC", "AM", "AP", "PA", "RO", "RR", "TO"),
+    "Northeast": ("AL", "BA", "CE", "MA", "PB", "PE", "PI", "RN", "SE"),
+    "Central-West": ("DF", "GO", "MS", "MT"),
+    "Southeast": ("ES", "MG", "RJ", "SP"),
+    "South": ("PR", "RS", "SC"),
+}
+
+
+def country_region(state) -> Column:
+    """Region of a two-letter customer state; 'Unknown' for anything else and null."""
+    found = F.lit("Unknown")
+    for region, states in COUNTRY_REGIONS.items():
+        found = F.when(F.col(state).isin(*states), region).otherwise(found)
+    return found
+
+
 def sales_region(state) -> Column:
     s = _col(state)
     return (F.when(s.isin(*WEST_STATES), "West")

@@ -17,13 +17,14 @@ per seller, category or state then shuffle only pre-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latelens.functions.labels import country_region
 from latelens.functions.rounding import cents_to_money, ratio_round2, to_cents
 from latelens.functions.timeparse import days_between, order_month, seconds_between
 from latelens.plans.master import (
-    DELIVERED, UNKNOWN_CATEGORY, clean_orders, clean_products,
+    DELIVERED, ORDERS_MASTER_SQL, UNKNOWN_CATEGORY, clean_orders, clean_products,
     validate_order_times)
 from latelens.operators.quantiles import exact_quantiles
 
@@ -223,6 +224,83 @@ def zip_prefix_centroids(geolocation: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("points")))
 
 
+def seller_lateness_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Late rate per seller and purchase month; ``rose_three_months`` marks the sellers
+    whose rate rose from month to month over four consecutive months.
+
+    An order counts once for every seller with a line of it.
+    """
+    sold = items.filter(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    monthly = (_delivered_late(orders).join(sold, "order_id")
+               .groupBy("seller_id", order_month("order_purchase_timestamp").alias("order_month"))
+               .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("late").alias("late_orders"),
+                    F.first(F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp"))
+                    .alias("_month")))
+    # A seller has at most one row for each calendar month, so its window stays small.
+    months = Window.partitionBy("seller_id").orderBy("_month")
+    late, total = F.col("late_orders").cast("decimal(19,0)"), F.col("total_orders").cast("decimal(19,0)")
+    rose = ((F.col("_month") == F.lag("_month").over(months) + 1)
+            & (late * F.lag(total).over(months) > F.lag(late).over(months) * total))
+    run = F.col("_rose") & F.lag("_rose", 1, False).over(months) & F.lag("_rose", 2, False).over(months)
+    return (monthly.withColumn("_rose", F.coalesce(rose, F.lit(False))).withColumn("_run", run)
+            .select("seller_id", "order_month", "total_orders", "late_orders",
+                    ratio_round2(F.col("late_orders") * 100, F.col("total_orders")).alias("late_rate"),
+                    F.max("_run").over(Window.partitionBy("seller_id")).alias("rose_three_months")))
+
+
+def region_freight_ratio(facts: DataFrame) -> DataFrame:
+    """Freight as a percentage of what customers paid, per region of the country.
+
+    ``facts`` are the rows of ``order_facts``. It is the ratio of the sums.
+    """
+    sums = facts.groupBy(country_region("customer_state").alias("region")).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.coalesce(F.sum(to_cents("freight_total")), F.lit(0)).alias("_freight"),
+        F.coalesce(F.sum(to_cents("paid_value")), F.lit(0)).alias("_paid"))
+    return sums.select(
+        "region", "total_orders", cents_to_money("_freight").alias("freight_total"),
+        cents_to_money("_paid").alias("paid_value"),
+        F.coalesce(ratio_round2(F.col("_freight") * 100, "_paid"), F.lit(0.0)).alias("freight_ratio"))
+
+
+def freight_outliers_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
+                                 translation: DataFrame) -> DataFrame:
+    """Lines whose freight share of the price is over q75 + 3 (q75 - q25) of their category.
+
+    Lines of delivered orders count once; those without freight or a positive
+    price are left out.
+    """
+    named = (clean_products(products).join(translation, "product_category_name", "left")
+             .select("product_id", "product_category_name_english"))
+    lines = (distinct_lines(items.filter(F.col("freight_value").isNotNull() & (F.col("price") > 0)))
+             .join(delivered_orders(orders).select("order_id"), "order_id", "left_semi")
+             .join(named, "product_id", "left")
+             .select("order_id", "order_item_id",
+                     F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)).alias("category"),
+                     "price", "freight_value",
+                     (F.col("freight_value") * 100.0 / F.col("price")).alias("freight_share")))
+    usual = exact_quantiles(lines, ["category"], "freight_share").select("category", "q25", "q50", "q75")
+    return (lines.join(usual, "category")
+            .filter(F.col("freight_share") > F.col("q75") + 3 * (F.col("q75") - F.col("q25")))
+            .select("order_id", "order_item_id", "category", "price", "freight_value", "freight_share",
+                    F.col("q50").alias("typical_share")))
+
+
+def seller_state_revenue(master: DataFrame) -> DataFrame:
+    """Orders, payment revenue and goods value per state that sellers ship from.
+
+    Revenue follows the rows of the master, as the other revenue reports do;
+    goods value counts every line once.
+    """
+    line = master.groupBy("order_id", "seller_state", "order_item_id").agg(
+        F.sum(to_cents("payment_value")).alias("_paid"), F.max(to_cents("price")).alias("_goods"))
+    order = line.groupBy("order_id", "seller_state").agg(
+        F.sum("_paid").alias("_paid"), F.sum("_goods").alias("_goods"))
+    return order.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("total_orders"), cents_to_money(F.sum("_paid")).alias("revenue"),
+        cents_to_money(F.sum("_goods")).alias("goods_value"))
+
+
 def quarantined_orders(orders: DataFrame) -> DataFrame:
     """Raw order rows the cleaning drops, with the reason; repeated rows kept.
 
@@ -259,6 +337,38 @@ def _r(n: str, d: str) -> str:
     return sql_ratio_round2(n, d)
 
 
+SELLER_LATENESS_TREND_SQL = _ORDERS_SQL + f"""
+, g AS (SELECT seller_id, strftime(order_purchase_timestamp, '%Y-%m') AS order_month,
+               any_value(year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp)) AS k,
+               count(*) AS t, sum(late) AS l
+        FROM o JOIN (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL) s
+          ON o.order_id = s.order_id GROUP BY 1, 2),
+up AS (SELECT b.seller_id, b.k FROM g a JOIN g b
+       ON a.seller_id = b.seller_id AND b.k = a.k + 1 AND b.l * a.t > a.l * b.t),
+rose AS (SELECT x.seller_id FROM up x JOIN up y ON x.seller_id = y.seller_id AND y.k = x.k + 1
+         JOIN up z ON x.seller_id = z.seller_id AND z.k = x.k + 2)
+SELECT seller_id, order_month, t AS total_orders, CAST(l AS BIGINT) AS late_orders,
+  {_r('l * 100', 't')} AS late_rate, seller_id IN (SELECT seller_id FROM rose) AS rose_three_months
+FROM g"""
+
+FREIGHT_OUTLIERS_BY_CATEGORY_SQL = _ORDERS_SQL + """
+, l AS (SELECT li.order_id, li.order_item_id, coalesce(t.product_category_name_english, 'Unknown') AS category,
+               li.price, li.freight_value, li.freight_value * 100.0 / li.price AS freight_share
+        FROM li LEFT JOIN products p ON li.product_id = p.product_id
+        LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+        WHERE li.price > 0 AND li.freight_value IS NOT NULL AND li.order_id IN (SELECT order_id FROM o)),
+q AS (SELECT category, quantile_cont(freight_share, 0.25) AS a, quantile_cont(freight_share, 0.5) AS b,
+             quantile_cont(freight_share, 0.75) AS c FROM l GROUP BY category)
+SELECT l.*, q.b AS typical_share FROM l JOIN q ON l.category = q.category
+WHERE freight_share > c + 3 * (c - a)"""
+
+SELLER_STATE_REVENUE_SQL = ORDERS_MASTER_SQL + """
+, r AS (SELECT seller_state, count(DISTINCT order_id) AS total_orders,
+               sum(CAST(round(payment_value * 100) AS BIGINT)) / 100.0 AS revenue FROM master GROUP BY 1),
+g AS (SELECT seller_state, sum(CAST(round(price * 100) AS BIGINT)) / 100.0 AS goods_value
+      FROM (SELECT DISTINCT seller_state, order_id, order_item_id, price FROM master) GROUP BY 1)
+SELECT r.*, g.goods_value FROM r JOIN g ON r.seller_state IS NOT DISTINCT FROM g.seller_state"""
+
 ORDER_FACTS_SQL = _ORDERS_SQL + """
 , l AS (SELECT order_id, count(*) AS lines, sum(CAST(round(price * 100) AS BIGINT)) AS g,
                sum(CAST(round(freight_value * 100) AS BIGINT)) AS f FROM li GROUP BY order_id),
@@ -273,6 +383,18 @@ SELECT o.order_id, c.customer_state, o.order_purchase_timestamp, o.days_late,
 FROM o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
 LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN p ON o.order_id = p.order_id"""
 
+REGION_FREIGHT_RATIO_SQL = f"""
+WITH f AS ({ORDER_FACTS_SQL}),
+g AS (SELECT CASE WHEN customer_state IN ('AC', 'AM', 'AP', 'PA', 'RO', 'RR', 'TO') THEN 'North'
+    WHEN customer_state IN ('AL', 'BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE') THEN 'Northeast'
+    WHEN customer_state IN ('DF', 'GO', 'MS', 'MT') THEN 'Central-West'
+    WHEN customer_state IN ('ES', 'MG', 'RJ', 'SP') THEN 'Southeast'
+    WHEN customer_state IN ('PR', 'RS', 'SC') THEN 'South' ELSE 'Unknown' END AS region,
+  count(*) AS n, coalesce(sum(CAST(round(freight_total * 100) AS BIGINT)), 0) AS fr,
+  coalesce(sum(CAST(round(paid_value * 100) AS BIGINT)), 0) AS pd FROM f GROUP BY 1)
+SELECT region, n AS total_orders, fr / 100.0 AS freight_total, pd / 100.0 AS paid_value,
+  coalesce({_r('fr * 100', 'pd')}, 0) AS freight_ratio FROM g"""
+
 SELLER_DELIVERY_SCORECARD_SQL = _ORDERS_SQL + f"""
 , po AS (SELECT li.seller_id, o.order_id, any_value(o.days_late) AS days_late, any_value(o.late) AS late,
                 count(*) AS n, sum(CAST(round(price * 100) AS BIGINT)) AS g,

@@ -20,7 +20,7 @@ from latelens.plans.scorecards import enrich_shipments, region_courier_report
 from latelens.queries.delivery import orders_master, orders_master_build, SUMMARY_VIEW
 from latelens.session import job_dir, path_exists
 from latelens.sources import jdbc
-from latelens.sources.files import write_counted, write_csv
+from latelens.sources.files import read_csv_typed, write_counted, write_csv
 from latelens.sources.raw import RawTables, read_raw
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,16 @@ def master_csv_export(spark: SparkSession, raw_dir: str, output: str | None = No
                                  "rows_written bigint, columns_written bigint")
 
 
+def master_csv_reload(spark: SparkSession, raw_dir: str, output: str | None = None) -> DataFrame:
+    """Export the master as CSV and return the files read back with declared column types.
+
+    The result equals the master. A value that does not fit its type fails the job.
+    """
+    path = output or job_dir(spark, "orders_master_reload", raw_dir)
+    master_csv_export(spark, raw_dir, path)
+    return read_csv_typed(spark, path, orders_master(spark, raw_dir).schema)
+
+
 def master_table_load(spark: SparkSession, raw_dir: str, url: str,
                       properties: dict[str, str], table: str = "orders_master") -> DataFrame:
     """Replace ``table`` in an external database with the master rows; return
@@ -52,7 +62,6 @@ def scorecard_export(spark: SparkSession, raw_dir: str, output: str | None = Non
     report = region_courier_report(enrich_shipments(read_raw(spark, raw_dir, "shipments")))
     if fmt == "csv":
         write_csv(report, path)
-        from latelens.sources.files import read_csv_typed
         return read_csv_typed(spark, path, report.schema)
     write_counted(report, path, fmt)
     return spark.read.format(fmt).load(path)

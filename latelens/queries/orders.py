@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from latelens.plans import order_level as ol
+from latelens.plans.master import master_from_raw
 from latelens.session import job_dir
 from latelens.sources.raw import RawTables
 
@@ -89,3 +90,27 @@ def carrier_handoff_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
 def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quartiles of hours from review creation to answer, per review score."""
     return ol.review_response_time(RawTables(spark, raw_dir).order_reviews)
+
+
+def seller_lateness_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly late rate per seller, with a mark for sellers that keep getting worse."""
+    r = RawTables(spark, raw_dir)
+    return ol.seller_lateness_trend(r.shop_orders, r.order_items)
+
+
+def region_freight_ratio(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight as a percentage of what customers paid, per region of the country."""
+    return ol.region_freight_ratio(order_facts(spark, raw_dir))
+
+
+def freight_outliers_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines whose freight share of the price is far above their category's."""
+    r = RawTables(spark, raw_dir)
+    return ol.freight_outliers_by_category(r.shop_orders, r.order_items, r.products,
+                                           r.category_translation)
+
+
+def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, revenue and goods value by the state that sellers ship from."""
+    return ol.seller_state_revenue(master_from_raw(RawTables(spark, raw_dir), products=False,
+                                                   customers=False))
