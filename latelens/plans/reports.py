@@ -177,7 +177,9 @@ def state_revenue_rank(summary: DataFrame, stats: DataFrame | None = None) -> Da
 
 
 def running_revenue(summary: DataFrame) -> DataFrame:
-    """Cumulative payment revenue in purchase-time order; equal times share a total.
+    """Payments with the revenue up to their purchase time; equal times share a total.
+
+    The rows come in no particular order.
 
     Computed without a global single-partition window: see
     ``operators.running.running_sum_by_time``.
@@ -187,8 +189,7 @@ def running_revenue(summary: DataFrame) -> DataFrame:
                     to_cents("payment_value").alias("cents")))
     with_total = running_sum_by_time(paid, "order_purchase_timestamp", "cents", "running_cents")
     return (with_total.select("order_id", "order_purchase_timestamp", "payment_value",
-                              cents_to_money("running_cents").alias("running_total"))
-            .orderBy("order_purchase_timestamp"))
+                              cents_to_money("running_cents").alias("running_total")))
 
 
 def state_freight_vs_national(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -235,7 +236,7 @@ def states_above_mean_late_rate(summary: DataFrame, stats: DataFrame | None = No
 
 
 def rows_above_mean_freight(summary: DataFrame) -> DataFrame:
-    """Summary rows whose freight exceeds the overall (row-weighted) mean freight.
+    """Summary rows whose freight exceeds the overall (row-weighted) mean freight, unsorted.
 
     The mean is one scalar subquery, evaluated once and inlined by Spark.
     """
@@ -246,8 +247,7 @@ def rows_above_mean_freight(summary: DataFrame) -> DataFrame:
     count = totals.select("n").scalar()
     return (freight.filter(to_cents("freight_value") * count > total_cents)
             .select("order_id", STATE, "freight_value",
-                    ratio_round2(total_cents, count * 100).alias("avg_freight"))
-            .orderBy(F.desc("freight_value"), "order_id"))
+                    ratio_round2(total_cents, count * 100).alias("avg_freight")))
 
 
 def states_above_mean_orders(summary: DataFrame, stats: DataFrame | None = None) -> DataFrame:
