@@ -1,12 +1,12 @@
-"""Near copies among embeddings, found by refining a neighbour graph.
-
-The first graph comes from random projections: rows are sorted by the signs of
-their projections and compared within blocks of consecutive rows. Then
-neighbours of neighbours are compared, round by round. An audit compares some
-vectors with all rows; while it finds too many links missing, another round
-follows. Edges above the threshold form groups. A vector whose whole list is
-above the threshold may have more links than the list holds, so in its group
-the lists are enlarged to all members, compared block by block.
+"""Groups of near copies among embeddings, joined by comparing rows in random orders.
+
+Equal vectors count as one node with a number of copies. Nodes are sorted by
+the signs of random projections and compared within blocks of consecutive rows.
+All links of a block count, so a dense group never crowds out its links to
+others, and one link is enough to join two groups. An audit compares some
+nodes with all others; while it finds too many links missing, new random
+orders follow, each time twice as many. Links are then counted within the
+groups, block by block.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens.llm.components import connected_components
@@ -23,17 +23,14 @@ from latelens.session import materialize
 
 log = logging.getLogger(__name__)
 
-#: Neighbours kept for each vector, random orders of the first graph, and rows compared at once.
-NEIGHBOURS = 10
+#: Random orders that are sorted together, and rows compared at once.
 ORDERS = 6
 BLOCK = 512
 
-#: Vectors compared with all rows in an audit, the share of links to be found, rounds at most.
+#: Nodes in an audit, the share of their links to be found, rounds at most.
 AUDITED = 1000
 RECALL = 0.97
-ROUNDS = 6
-
-_EDGE = "u bigint, v bigint, cosine double"
+ROUNDS = 8
 
 
 def unit_vector(vector: Column) -> Column:
@@ -66,148 +63,161 @@ def _matrices(vectors: list[bytes], kind: str):
         yield rows, np.frombuffer(b"".join(vectors[i] for i in rows), kind).reshape(len(rows), -1)
 
 
-def _best(ids: np.ndarray, vectors: list[bytes], keep: int) -> tuple[np.ndarray, ...]:
-    """The ``keep`` most similar others of each vector."""
-    us, vs, cs = [], [], []
-    for rows, x in _matrices(vectors, "<f4"):
-        own, k = ids[rows], min(keep, len(rows) - 1)
-        if k < 1:
-            continue
-        cosine = x @ x.T
-        np.fill_diagonal(cosine, -2)
-        at = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        us.append(np.repeat(own, k))
-        vs.append(own[at].ravel())
-        cs.append(np.take_along_axis(cosine, at, 1).ravel().astype(float))
-    return tuple(np.concatenate(x) if x else np.zeros(0, t)
-                 for x, t in ((us, np.int64), (vs, np.int64), (cs, float)))
+def _signs(first: int):
+    """Each vector once per random order, with the signs of its projections as one number."""
 
+    def place(batches):
+        for batch in batches:
+            ids, vectors = batch.column(0), batch.column(1).to_pylist()
+            for rows, x in _matrices(vectors, "<f8"):
+                for order in range(first, first + ORDERS):
+                    planes = np.random.default_rng([order, x.shape[1]]).normal(size=(x.shape[1], 32))
+                    signs = ((x @ planes > 0) @ (1 << np.arange(31, -1, -1))).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), order, np.int32)), pa.array(signs),
+                         ids.take(pa.array(rows)), batch.column(1).take(pa.array(rows))],
+                        names=["order", "place", "id", "unit"])
+
+    return place
+
+
+def _least_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that links lead to."""
+    least = np.arange(len(linked))
+    while True:
+        lower = np.minimum(np.where(linked, least, len(linked)).min(1), least)
+        lower = lower[lower]
+        if (lower == least).all():
+            return least
+        least = lower
+
+
+def _join_block(ids: np.ndarray, vectors: list[bytes], threshold: float) -> pa.RecordBatch:
+    """An edge from every linked row to the first row of its group in the block."""
+    us, vs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for rows, x in _matrices(vectors, "<f8") if vectors else []:
+        linked = x @ x.T >= threshold
+        np.fill_diagonal(linked, False)
+        some = np.flatnonzero(linked.any(1))
+        if len(some):
+            own = ids[rows[some]]
+            us.append(own)
+            vs.append(own[_least_linked(linked[np.ix_(some, some)])])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(us)), pa.array(np.concatenate(vs))],
+                                      names=["u", "v"])
+
+
+def _join_blocks(threshold: float):
+    """Edges within blocks of consecutive rows; blocks overlap by a quarter."""
+
+    def join(batches):
+        ids, vectors = np.zeros(0, np.int64), []
+        for batch in batches:
+            ids = np.concatenate([ids, batch.column(0).to_numpy()])
+            vectors += batch.column(1).to_pylist()
+            at = 0
+            while len(ids) - at >= 2 * BLOCK:
+                yield _join_block(ids[at:at + BLOCK], vectors[at:at + BLOCK], threshold)
+                at += BLOCK * 3 // 4
+            ids, vectors = ids[at:], vectors[at:]
+        yield _join_block(ids, vectors, threshold)
 
-def _edges(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-    others = columns[0] != columns[1]  # a vector can stand in a block twice, in two orders
-    return pa.RecordBatch.from_arrays([pa.array(c[others]) for c in columns], names=["u", "v", "cosine"])
+    return join
 
 
-def _signs(batches):
-    """Each vector once per random order, with the signs of its projections as one number."""
-    for batch in batches:
-        ids, vectors = batch.column(0), batch.column(1).to_pylist()
-        for rows, x in _matrices(vectors, "<f4"):
-            for order in range(ORDERS):
-                planes = np.random.default_rng([order, x.shape[1]]).normal(size=(x.shape[1], 32))
-                place = ((x @ planes > 0) @ (1 << np.arange(31, -1, -1))).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), order, np.int32)), pa.array(place),
-                     ids.take(pa.array(rows)), batch.column(1).take(pa.array(rows))],
-                    names=["order", "place", "id", "small"])
-
-
-def _compare_blocks(batches):
-    """Best neighbours within blocks of consecutive rows; blocks overlap by a quarter."""
-    ids, vectors = np.zeros(0, np.int64), []
-    for batch in batches:
-        ids = np.concatenate([ids, batch.column(0).to_numpy()])
-        vectors += batch.column(1).to_pylist()
-        found = []
-        while len(ids) >= 2 * BLOCK:
-            found.append(_best(ids[:BLOCK], vectors[:BLOCK], NEIGHBOURS))
-            step = BLOCK * 3 // 4
-            ids, vectors = ids[step:], vectors[step:]
-        if found:
-            yield _edges(found)
-    yield _edges([_best(ids, vectors, NEIGHBOURS)])
-
-
-def _compare_lists(batches):
-    """Best neighbours among the members of each list; the rows of a list come together."""
-    owners, ids, vectors = np.zeros(0, np.int64), np.zeros(0, np.int64), []
-
-    def compare(upto: int) -> pa.RecordBatch:
-        bounds = np.flatnonzero(np.diff(owners[:upto])) + 1
-        bounds = np.concatenate([[0], bounds, [upto]])
-        return _edges([_best(ids[a:b], vectors[a:b], 4) for a, b in zip(bounds[:-1], bounds[1:])])
-
-    for batch in batches:
-        owners = np.concatenate([owners, batch.column(0).to_numpy()])
-        ids = np.concatenate([ids, batch.column(1).to_numpy()])
-        vectors += batch.column(2).to_pylist()
-        upto = int(np.searchsorted(owners, owners[-1])) if len(owners) else 0
-        if upto:
-            yield compare(upto)
-            owners, ids, vectors = owners[upto:], ids[upto:], vectors[upto:]
-    if len(owners):
-        yield compare(len(owners))
-
-
-def _shorten(edges: DataFrame, by: str = "u", keep: int = NEIGHBOURS) -> DataFrame:
-    other = "v" if by == "u" else "u"
-    best = Window.partitionBy(by).orderBy(F.desc("cosine"), other)
-    return (edges.groupBy("u", "v").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep).drop("place"))
-
-
-def first_graph(nodes: DataFrame) -> DataFrame:
-    """Neighbours (u, v, cosine) from comparing rows that random projections put side by side."""
-    placed = nodes.select("id", "small").mapInArrow(
-        _signs, "order int, place bigint, id bigint, small binary")
-    return _shorten(placed.repartitionByRange("order", "place").sortWithinPartitions("order", "place", "id")
-                    .select("id", "small").mapInArrow(_compare_blocks, _EDGE))
-
-
-def refine(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: compare the neighbours, in either direction, of every vector with one another."""
-    back = _shorten(graph, "v")
-    lists = (graph.select(F.col("u").alias("owner"), F.col("v").alias("id"))
-             .unionByName(back.select(F.col("v").alias("owner"), F.col("u").alias("id")))
-             .unionByName(nodes.select(F.col("id").alias("owner"), "id")).distinct())
-    members = (lists.join(nodes.select("id", "small"), "id").select("owner", "id", "small")
-               .repartition("owner").sortWithinPartitions("owner", "id"))
-    return _shorten(graph.unionByName(members.mapInArrow(_compare_lists, _EDGE)))
-
-
-def _audit(nodes: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """The share of links of some vectors that lie within one group."""
-    placed = nodes.join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "unit", F.coalesce("component", "id").alias("component"))
+def joining_edges(nodes: DataFrame, threshold: float, first: int = 0) -> DataFrame:
+    """Edges (u, v) that join linked nodes which the orders from ``first`` on put side by side."""
+    placed = nodes.select("id", "unit").mapInArrow(
+        _signs(first), "order int, place bigint, id bigint, unit binary")
+    by = ["order", "place"]
+    return (placed.repartitionByRange(*by).sortWithinPartitions(*by).select("id", "unit")
+            .mapInArrow(_join_blocks(threshold), "u bigint, v bigint").where("u != v").distinct())
+
+
+def _audit(placed: DataFrame, threshold: float) -> float:
+    """The share of links of some nodes that lie within one group."""
     # A fixed number of vectors, so they may go to every task.
     chosen = placed.orderBy(F.xxhash64("id")).limit(AUDITED).collect()
     asked = [(rows, x) for rows, x in _matrices([bytes(r["unit"]) for r in chosen], "<f8")] if chosen else []
     component = np.array([r["component"] for r in chosen], np.int64)
 
     def compare(batches):
-        there = found = 0
+        there, found = np.zeros(len(component), np.int64), np.zeros(len(component), np.int64)
         for batch in batches:
             own = batch.column(1).to_numpy()
             for rows, x in _matrices(batch.column(0).to_pylist(), "<f8") if len(own) else []:
                 for some, y in asked:
                     if x.shape[1] == y.shape[1]:
                         linked = x @ y.T >= threshold
-                        there += int(linked.sum())
-                        found += int((linked & (own[rows][:, None] == component[some])).sum())
-        yield pa.RecordBatch.from_pydict({"there": [there], "found": [found]})
+                        there[some] += linked.sum(0)
+                        found[some] += (linked & (own[rows][:, None] == component[some])).sum(0)
+        yield pa.RecordBatch.from_pydict({"asked": np.arange(len(component)), "there": there, "found": found})
 
-    total = placed.select("unit", "component").mapInArrow(compare, "there bigint, found bigint").agg(
-        F.sum("there").alias("there"), F.sum("found").alias("found")).first()
-    extra = (total["there"] or 0) - len(chosen)  # every vector is linked with itself
-    return 1.0 if extra <= 0 else ((total["found"] or 0) - len(chosen)) / extra
+    # Every vector is linked with itself.
+    share = F.sum(F.col("found") - 1) / F.sum(F.col("there") - 1)
+    mean = (placed.select("unit", "component")
+            .mapInArrow(compare, "asked bigint, there bigint, found bigint").groupBy("asked")
+            .agg(F.sum("there").alias("there"), F.sum("found").alias("found"))
+            .where("there > 1").agg(share.alias("recall")).first())["recall"]
+    return 1.0 if mean is None else mean
 
 
 def _count_links(threshold: float):
-    """Links between two blocks of a group, per vector; the blocks may be the same."""
+    """Links of the left rows of each pair of blocks, copies included; rows of a pair come together."""
 
-    def count(table: pa.Table) -> pa.Table:
-        ids, right = table["id"].to_numpy(), table["right"].to_numpy(zero_copy_only=False)
-        total = np.zeros(len(ids), np.int64)
-        for rows, x in _matrices(table["unit"].to_pylist(), "<f8"):
-            side = right[rows]
-            linked = x[~side] @ x[side].T >= threshold
-            total[rows[~side]] = linked.sum(1)
-        return pa.table({"id": ids[~right], "links": total[~right]})
+    def count(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            ends = bounds(table)
+            yield from compare(table, ends[:-1])
+            held = table.slice(ends[-2])
+        if held is not None:
+            yield from compare(held, bounds(held))
+
+    def bounds(table: pa.Table) -> np.ndarray:
+        names = np.stack([table[c].to_numpy() for c in ("component", "a", "b")])
+        return np.concatenate([[0], np.flatnonzero((names[:, 1:] != names[:, :-1]).any(0)) + 1,
+                               [table.num_rows]])
+
+    def compare(table: pa.Table, ends: np.ndarray):
+        a, b, ids, copies = (table[c].to_numpy() for c in ("a", "b", "id", "copies"))
+        right, units = table["right"].to_numpy(), table["unit"].to_pylist()
+        found, links = [], []
+        for low, high in zip(ends[:-1], ends[1:]):
+            if low == high:
+                continue
+            x = np.frombuffer(b"".join(units[low:high]), "<f8").reshape(high - low, -1)
+            side = right[low:high]
+            other = ~side if a[low] == b[low] else side
+            found.append(ids[low:high][~side])
+            links.append((x[~side] @ x[other].T >= threshold) @ copies[low:high][other])
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)),
+                                              pa.array(np.concatenate(links))], names=["id", "links"])
 
     return count
 
 
+def _links(placed: DataFrame, threshold: float) -> DataFrame:
+    """(``id``, ``links``) of nodes in groups; a node counts as linked with itself."""
+    sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(
+        "component", F.ceil(F.col("size") / (4 * BLOCK)).cast("int").alias("blocks"))
+    members = (placed.join(sizes, "component")
+               .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    left = members.select("component", F.col("own").alias("a"), F.col("other").alias("b"), "id", "copies",
+                          "unit", F.lit(False).alias("right"))
+    right = members.where("own != other").select(
+        "component", F.col("other").alias("a"), F.col("own").alias("b"), "id", "copies", "unit",
+        F.lit(True).alias("right"))
+    pair = ["component", "a", "b"]
+    return (left.unionByName(right).repartition(*pair).sortWithinPartitions(*pair)
+            .mapInArrow(_count_links(threshold), "id bigint, links bigint")
+            .groupBy("id").agg(F.sum("links").alias("links")))
+
+
 def near_copies(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id",
                 vector: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: the key, ``n_links``, ``component_id`` and ``kept``.
@@ -216,64 +226,38 @@ def near_copies(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id",
     at least ``threshold``; vectors of different length, or without a
     direction, never are. The component is the smallest key that links lead to
     and ``kept`` tells whether it is the row's own. Repeated rows are rows of
-    their own that link with each other. Other columns are not read.
+    their own that link with each other. Other columns are not read. If links
+    are still missing after all rounds, the job fails instead of returning
+    groups that are too small.
     """
     rows = materialize(vectors.select(
         F.monotonically_increasing_id().alias("id"), vectors[key].alias("key"),
         unit_vector(vectors[vector]).alias("unit")), "vectors")
+    nodes = materialize(rows.where("unit is not null").groupBy("unit").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("key").alias("least")), "nodes")
 
-    @F.arrow_udf("binary")
-    def single(units: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(u, "<f8").astype("<f4").tobytes() for u in units.to_pylist()],
-                        pa.binary())
-
-    nodes = materialize(rows.where("unit is not null").select("id", "unit", single("unit").alias("small")),
-                        "nodes")
-    graph = materialize(first_graph(nodes), "graph")
+    edges, first = None, 0
     for done in range(1, ROUNDS + 1):
-        graph = materialize(refine(graph, nodes), "graph")
-        # Single precision finds candidates; double precision decides.
-        near = graph.where(F.col("cosine") >= threshold - 1e-4)
-        links = materialize(_exact(near, nodes, threshold), "links")
-        groups = materialize(connected_components(links), "groups")
-        recall = _audit(nodes, groups, threshold)
-        log.info("round %d: %.4f of the links found", done, recall)
+        for _ in range(2 ** (done - 1)):
+            fresh = materialize(joining_edges(nodes, threshold, first), "links")
+            edges, first = fresh if edges is None else edges.unionByName(fresh), first + ORDERS
+        groups = connected_components(edges)
+        edges = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        placed = materialize(nodes.join(groups, F.col("id") == F.col("node"), "left").select(
+            "id", "unit", "copies", "least", F.coalesce("component", "id").alias("component")), "groups")
+        recall = _audit(placed, threshold)
+        log.info("%d random orders: %.4f of the links found", first, recall)
         if recall >= RECALL:
             break
-
-    listed = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    counted = listed.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("links"))
-    full = (links.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= NEIGHBOURS)
-            .join(groups, F.col("u") == F.col("node")).select("component").distinct())
-    dense = groups.join(full, "component").select(F.col("node").alias("id"), "component")
-    sizes = dense.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("blocks"))
-    members = (dense.join(sizes, "component").join(nodes.select("id", "unit"), "id")
-               .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    left = members.select("component", F.col("own").alias("a"), F.col("other").alias("b"), "id", "unit",
-                          F.lit(False).alias("right"))
-    right = members.select("component", F.col("other").alias("a"), F.col("own").alias("b"), "id", "unit",
-                           F.lit(True).alias("right"))
-    enlarged = (left.unionByName(right).groupBy("component", "a", "b")
-                .applyInArrow(_count_links(threshold), "id bigint, links bigint")
-                .groupBy("id").agg((F.sum("links") - 1).alias("all_links")))
-
-    joined = (rows.select("id", "key").join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .join(counted, "id", "left").join(enlarged, "id", "left"))
-    smallest = joined.where("component is not null").groupBy(F.col("component").alias("group")).agg(
-        F.min("key").alias("smallest"))
-    return (joined.join(smallest, F.col("component") == F.col("group"), "left").select(
-        F.col("key").alias(key), F.coalesce("all_links", "links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("smallest", "key").alias("component_id"))
-        .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
-
-
-def _exact(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([float(np.frombuffer(a, "<f8") @ np.frombuffer(b, "<f8")) >= threshold
-                         for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
-
-    left = nodes.select(F.col("id").alias("u"), F.col("unit").alias("left"))
-    right = nodes.select(F.col("id").alias("v"), F.col("unit").alias("right"))
-    return edges.join(left, "u").join(right, "v").where(linked("left", "right")).select("u", "v")
+    else:
+        raise RuntimeError(f"only {recall:.4f} of the links found after {first} random orders")
+
+    smallest = placed.groupBy("component").agg(F.min("least").alias("smallest"))
+    answers = (placed.join(smallest, "component").join(_links(placed, threshold), "id", "left")
+               .select("unit", "smallest", (F.coalesce("links", "copies") - 1).alias("n_links")))
+    answered = rows.where("unit is not null").join(answers, "unit").select("key", "n_links", "smallest")
+    alone = rows.where("unit is null").select("key", F.lit(0).cast("bigint").alias("n_links"),
+                                              F.col("key").alias("smallest"))
+    return answered.unionByName(alone).select(
+        F.col("key").alias(key), "n_links", F.coalesce("smallest", "key").alias("component_id")
+    ).withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
