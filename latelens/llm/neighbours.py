@@ -3,8 +3,8 @@
 Equal vectors count as one node with a number of copies. Nodes are sorted by
 the signs of random projections and compared within blocks of consecutive rows.
 All links of a block count, so a dense group never crowds out its links to
-others, and one link is enough to join two groups. An audit compares some
-nodes with all others; while it finds too many links missing, new random
+others, and one link is enough to join two groups. An audit compares members of
+some groups with all nodes; while it finds too many links missing, new random
 orders follow, each time twice as many. Links are then counted within the
 groups, block by block.
 """
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 ORDERS = 6
 BLOCK = 512
 
-#: Nodes in an audit, the share of their links to be found, rounds at most.
+#: Groups in an audit, the mean share of their links to be found, rounds at most.
 AUDITED = 1000
 RECALL = 0.97
 ROUNDS = 8
@@ -135,9 +135,13 @@ def joining_edges(nodes: DataFrame, threshold: float, first: int = 0) -> DataFra
 
 
 def _audit(placed: DataFrame, threshold: float) -> float:
-    """The share of links of some nodes that lie within one group."""
+    """The mean share of its links that one member of a group has within the group.
+
+    Groups count alike whatever their size, so a large one cannot hide what
+    small ones miss. A node without links found is a group too.
+    """
     # A fixed number of vectors, so they may go to every task.
-    chosen = placed.orderBy(F.xxhash64("id")).limit(AUDITED).collect()
+    chosen = placed.where("id = component").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
     asked = [(rows, x) for rows, x in _matrices([bytes(r["unit"]) for r in chosen], "<f8")] if chosen else []
     component = np.array([r["component"] for r in chosen], np.int64)
 
@@ -154,11 +158,11 @@ def _audit(placed: DataFrame, threshold: float) -> float:
         yield pa.RecordBatch.from_pydict({"asked": np.arange(len(component)), "there": there, "found": found})
 
     # Every vector is linked with itself.
-    share = F.sum(F.col("found") - 1) / F.sum(F.col("there") - 1)
+    share = (F.col("found") - 1) / (F.col("there") - 1)
     mean = (placed.select("unit", "component")
             .mapInArrow(compare, "asked bigint, there bigint, found bigint").groupBy("asked")
             .agg(F.sum("there").alias("there"), F.sum("found").alias("found"))
-            .where("there > 1").agg(share.alias("recall")).first())["recall"]
+            .where("there > 1").agg(F.avg(share).alias("recall")).first())["recall"]
     return 1.0 if mean is None else mean
 
 
