@@ -129,7 +129,8 @@ def joining_edges(nodes: DataFrame, threshold: float, first: int = 0) -> DataFra
     """Edges (u, v) that join linked nodes which the orders from ``first`` on put side by side."""
     placed = nodes.select("id", "unit").mapInArrow(
         _signs(first), "order int, place bigint, id bigint, unit binary")
-    by = ["order", "place"]
+    # Nodes with the same signs are shuffled anew in every order, and may go to several tasks.
+    by = ["order", "place", F.xxhash64("order", "id")]
     return (placed.repartitionByRange(*by).sortWithinPartitions(*by).select("id", "unit")
             .mapInArrow(_join_blocks(threshold), "u bigint, v bigint").where("u != v").distinct())
 
