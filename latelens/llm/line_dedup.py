@@ -1,13 +1,14 @@
 """Removal of line runs that occur in more than one place of a corpus.
 
-A document is cut into chunks of lines. Whether a chunk ends after a line
-depends on a hash of this line and the one before it, so a passage is cut in
-the same places wherever it stands and whatever precedes it. Chunks of several
-lines that occur again elsewhere, byte for byte, are removed; the occurrence in
-the document with the smallest key stays.
+A run of at least two lines and ``MIN_BYTES`` bytes that also stands in an
+earlier place is removed as a whole. Every line begins and ends
+a window: the fewest lines that reach this size. A run repeats exactly if its
+windows do, and they cover it from the first to the last line. Places are
+ordered by document key and line, so of every removed line an earlier copy
+stays.
 
 All steps are column functions and joins. Only hashes are compared at first;
-texts move once, by document, and of the chunks just those whose hash repeats.
+texts move once, by document, and windows whose hash repeats compare by SHA-256.
 """
 
 from __future__ import annotations
@@ -15,10 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Mean number of lines in a chunk.
-CHUNK_LINES = 3
-
-#: Shorter chunks, such as two closing brackets or blank lines, always stay.
+#: Shorter runs, such as two closing brackets or blank lines, stay where nothing around them repeats.
 MIN_BYTES = 32
 
 
@@ -31,82 +29,109 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text as an array of (``first`` line from 1, ``n`` lines, ``hash``)."""
+def _reach(sizes: Column) -> Column:
+    """How many of the first lines make a window; null if all of them are too few."""
+
+    def full(acc: Column) -> Column:
+        return (acc["n"] > 1) & (acc["bytes"] > MIN_BYTES)
+
+    return F.aggregate(
+        sizes, F.struct(F.lit(0).alias("n"), F.lit(0).alias("bytes")),
+        lambda acc, size: F.when(full(acc), acc).otherwise(
+            F.struct((acc["n"] + 1).alias("n"), (acc["bytes"] + size).alias("bytes"))),
+        lambda acc: F.when(full(acc), acc["n"]))
+
+
+def line_windows(text: Column) -> Column:
+    """The windows of a text as an array of (``first`` line from 1, ``n`` lines, ``hash``)."""
+    # Sizes count the line end, so no window has more lines than this.
+    most = MIN_BYTES + 1
+    code = F.lit(2 * most).cast("bigint")
+
+    def places(sizes: Column) -> Column:
+        def pair(i: Column) -> Column:
+            return F.get(sizes, i - 1) + F.get(sizes, i) > MIN_BYTES
+
+        def begun(i: Column) -> Column:
+            return i * code + F.when(pair(i), 2).otherwise(_reach(F.slice(sizes, i, most)))
 
-    def bounds(hashes: Column) -> Column:
-        def ends(i: Column) -> Column:
-            before = F.when(i > 1, F.get(hashes, i - 2)).otherwise(0)
-            return (i == F.size(hashes)) | (
-                F.pmod(F.xxhash64(before, F.get(hashes, i - 1)), F.lit(CHUNK_LINES)) == 0)
+        def ended(i: Column) -> Column:
+            # Two lines that suffice are a window that the first of them begins.
+            before = F.slice(sizes, F.greatest(i - most + 1, F.lit(1)), F.least(i, F.lit(most)))
+            n = F.when((i > 1) & ~pair(i - 1), _reach(F.reverse(before)))
+            return (i - n + 1) * code + n
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), ends)
+        every = F.sequence(F.lit(1), F.size(sizes))
+        return F.array_distinct(F.array_compact(F.concat(F.transform(every, begun),
+                                                         F.transform(every, ended))))
 
-    def chunks(hashes: Column, ends: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            first = F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1
-            return F.struct(first.alias("first"), (end - first + 1).alias("n"),
-                            F.xxhash64(F.slice(hashes, first, end - first + 1)).alias("hash"))
+    def windows(hashes: Column, found: Column) -> Column:
+        def window(place: Column) -> Column:
+            first, n = F.floor(place / code).cast("int"), (place % code).cast("int")
+            return F.struct(first.alias("first"), n.alias("n"),
+                            F.xxhash64(F.slice(hashes, first, n)).alias("hash"))
 
-        return F.transform(ends, chunk)
+        return F.transform(found, window)
 
-    return _let(F.transform(_lines(text), lambda line: F.xxhash64(line)),
-                lambda hashes: _let(bounds(hashes), lambda ends: chunks(hashes, ends)))
+    return _let(_lines(text), lambda lines: _let(
+        F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: windows(
+            hashes, _let(F.transform(lines, lambda line: F.octet_length(line) + 1), places))))
 
 
-def _chunk_text(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first"], chunk["n"]), "\n")
+def _window_text(lines: Column, window: Column) -> Column:
+    return F.array_join(F.slice(lines, window["first"], window["n"]), "\n")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (key, text) reduced to one row per key with its ``removed`` chunks."""
-    places = docs.select("key", F.explode(F.filter(
-        line_chunks(F.col("text")), lambda c: c["n"] > 1)).alias("chunk")).select("key", "chunk.*")
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` (key, text) reduced to one row per key with the numbers of its ``removed`` lines."""
+    places = docs.select("key", F.explode(line_windows(F.col("text"))).alias("window")).select(
+        "key", "window.*")
     repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    # Which chunks of a document need their bytes compared; only then do texts move.
+    # Which windows of a document need their SHA-256 compared; only then do texts move.
     wanted = (places.join(repeated, "hash", "left_semi")
               .groupBy("key").agg(F.collect_set(F.struct("first", "n", "hash")).alias("wanted")))
     texts = (docs.join(wanted.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of")))
              .select("key", F.explode(_let(_lines(F.col("text")), lambda lines: F.transform(
                  "wanted", lambda c: F.struct(c["first"].alias("first"), c["n"].alias("n"),
                                               c["hash"].alias("hash"),
-                                              _chunk_text(lines, c).alias("bytes"))))).alias("chunk"))
-             .select("key", "chunk.*")
-             .where(F.octet_length("bytes") >= MIN_BYTES))
+                                              F.unhex(F.sha2(_window_text(lines, c), 256)).alias("digest"))))).alias("window"))
+             .select("key", "window.*"))
     place = F.struct("key", "first")
-    firsts = texts.groupBy("hash").agg(F.min_by("bytes", place).alias("kept"),
+    firsts = texts.groupBy("hash").agg(F.min_by("digest", place).alias("kept"),
                                        F.min(place).alias("place"))
-    return (texts.join(firsts, "hash")
-            .where((F.col("bytes") == F.col("kept")) & ~place.eqNullSafe(F.col("place")))
-            .groupBy("key").agg(F.collect_set(F.struct("first", "n", "hash")).alias("removed")))
+    # Within a document, a window that overlaps its first occurrence is part of it.
+    apart = ~F.col("key").eqNullSafe(F.col("place.key")) | (F.col("first") >= F.col("place.first") + F.col("n"))
+    return (texts.join(firsts, "hash").where((F.col("digest") == F.col("kept")) & apart)
+            .groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("windows"))
+            .select("key", F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(
+                w["first"], w["first"] + w["n"] - 1)))).alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``docs`` as ``row`` (all input columns), ``left``, ``n_lines`` and ``n_removed``.
 
-    ``left`` is the text without its repeated chunks. A null text stays null
+    ``left`` is the text without its repeated lines. A null text stays null
     and has no lines. Rows with the same key count as one document, so exact
     repetitions of a row stay; rows without a key are one document too.
     """
-    removed = repeated_chunks(docs.where(docs[text].isNotNull())
+    removed = repeated_lines(docs.where(docs[text].isNotNull())
                               .select(docs[key].alias("key"), docs[text].alias("text")))
     whole = docs.select(docs[key].alias("key"), docs[text].alias("text"),
                         F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     joined = whole.join(removed.withColumnRenamed("key", "of"),
                         F.col("key").eqNullSafe(F.col("of")), "left")
-    kept = F.filter(line_chunks(F.col("text")), lambda c: ~F.array_contains("removed", c))
-    left = _let(_lines(F.col("text")), lambda lines: F.array_join(
-        F.transform(kept, lambda c: _chunk_text(lines, c)), "\n"))
+    left = _let(_lines(F.col("text")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("removed")),
+        lambda i: F.get(lines, i - 1)), "\n"))
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text"))))
-    gone = F.aggregate("removed", F.lit(0), lambda n, c: n + c["n"])
     return joined.select(
         "row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("left"),
         lines.cast("bigint").alias("n_lines"),
-        F.coalesce(gone, F.lit(0)).cast("bigint").alias("n_removed"))
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("bigint").alias("n_removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks taken out of their texts.
+    """``docs`` with repeated lines taken out of their texts.
 
     A document that consisted of nothing else is dropped; all columns stay as
     they are, whatever their names.
