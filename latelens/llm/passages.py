@@ -11,8 +11,10 @@ only are dropped by their hashes. Where different segments of several
 documents share a shard, a suffix automaton of the shard's earlier segments is
 built in the order of the documents; each segment streams through it, and its
 matching statistics tell which windows occurred before. The words themselves
-are compared there. Shards are small and each is worked on where its segments
-are, so no automaton has to be sent to every task.
+are compared there. Each shard is worked on where its segments are, so no
+automaton has to be sent to every task. The edges of a frequent passage differ
+from document to document but share a shard; a shard that may outgrow an
+automaton is split by the hashes of its windows, which need no automaton.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from latelens.session import materialize
 #: Words in the sequences whose hashes name a shard.
 SHARD_WORDS = 8
 
+#: Shards with more words in their segments are split, so that automata stay small.
+LARGEST_SHARD = 100_000
+
 _ODD = 0xD6E8FEB86659FD93
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -136,25 +141,36 @@ def _find_segments(window: int):
 
 
 def _cut_segments(window: int):
-    """Word hashes of the wanted segments of every text."""
+    """Word hashes of the wanted segments of every text, or of each window where a shard is split.
+
+    Rows with the same ``part`` are to be compared. A window is one number
+    there; its part is a second, independent hash.
+    """
 
     def cut(batches):
         for batch in batches:
             wanted, at = batch.column(2), 0
             for part in by_bytes(batch.column(1)):
                 words = Words(part)
-                rows: dict[str, list] = {"key": [], "shard": [], "segment": [], "words": []}
+                rows: dict[str, list] = {c: [] for c in ("key", "part", "shard", "segment", "start", "words")}
                 for i in range(len(part)):
                     for place in wanted[at + i].as_py():
                         first = words.first[i] + place["start"]
-                        rows["key"].append(at + i)
-                        rows["shard"].append(place["shard"])
-                        rows["segment"].append(place["segment"])
-                        rows["words"].append(
-                            words.hashes[first:first + place["n"] + window - 1].tobytes())
+                        own = words.hashes[first:first + place["n"] + window - 1]
+                        if place["split"]:
+                            parts = window_hashes(own, window).view(np.int64).tolist()
+                            held = [h.tobytes() for h in window_hashes(mix(own), window)]
+                        else:
+                            parts, held = [place["shard"]], [own.tobytes()]
+                        rows["key"] += [at + i] * len(parts)
+                        rows["part"] += parts
+                        rows["shard"] += [place["shard"]] * len(parts)
+                        rows["segment"] += [place["segment"]] * len(parts)
+                        rows["start"] += range(len(parts))
+                        rows["words"] += held
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows["key"], pa.int64())),
-                     pa.array(rows["shard"], pa.int64()), pa.array(rows["segment"], pa.int64()),
+                     *(pa.array(rows[c], pa.int64()) for c in ("part", "shard", "segment", "start")),
                      pa.array(rows["words"], pa.binary())], names=list(rows))
                 at += len(part)
 
@@ -171,13 +187,19 @@ def _match_shards(window: int):
     """Which windows of each segment occur in segments of smaller keys; rows come in order."""
 
     def match(batches):
-        shard = owner = automaton = None
+        part = owner = automaton = None
+        windows: dict = {}
         waiting: list[list[int]] = []
         for batch in batches:
             rows: dict[str, list] = {"shard": [], "segment": [], "start": [], "n": []}
-            for key, name, segment, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != shard:
-                    shard, owner, automaton, waiting = name, key, SuffixAutomaton(), []
+            for key, name, shard, segment, start, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                if name != part:
+                    part, owner, automaton, waiting, windows = name, key, SuffixAutomaton(), [], {}
+                if len(raw) == 8:  # a window of a split shard
+                    if windows.setdefault(raw, key) != key:
+                        for column, value in zip(rows.values(), (shard, segment, start, 1)):
+                            column.append(value)
+                    continue
                 if key != owner:
                     for sequence in waiting:
                         automaton.add(sequence)
@@ -185,7 +207,7 @@ def _match_shards(window: int):
                 words = np.frombuffer(raw, np.uint64).tolist()
                 known = automaton.matches(words)[window - 1:] >= window
                 for first, count in _runs(known):
-                    rows["shard"].append(name)
+                    rows["shard"].append(shard)
                     rows["segment"].append(segment)
                     rows["start"].append(first)
                     rows["n"].append(count)
@@ -205,20 +227,21 @@ def covered_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     place = "shard bigint, segment bigint, start bigint, n bigint"
     segments = docs.mapInArrow(_find_segments(window), f"key {kind}, row bigint, {place}")
     shared = (segments.groupBy("shard").agg(F.min("key").alias("low"), F.max("key").alias("high"),
-                                            (F.min("segment") != F.max("segment")).alias("varied"))
-              .where("low != high").select("shard", "varied"))
+                                            (F.min("segment") != F.max("segment")).alias("varied"),
+                                            (F.sum(F.col("n") + window - 1) > LARGEST_SHARD).alias("split"))
+              .where("low != high").select("shard", "varied", "split"))
     found = materialize(segments.join(shared, "shard"), "segments")
     owners = found.groupBy("shard", "segment").agg(
         F.min(F.struct("key", "row", "start", "n")).alias("first"),
-        F.bool_or("varied").alias("varied"))
-    wanted = (owners.where("varied").select("first.*", "shard", "segment")
+        F.bool_or("varied").alias("varied"), F.bool_or("split").alias("split"))
+    wanted = (owners.where("varied").select("first.*", "shard", "segment", "split")
               .groupBy(F.col("key").alias("of"), F.col("row").alias("of_row"))
-              .agg(F.collect_list(F.struct("shard", "segment", "start", "n")).alias("wanted")))
+              .agg(F.collect_list(F.struct("shard", "segment", "start", "n", "split")).alias("wanted")))
     sequences = (docs.join(wanted, (F.col("key") == F.col("of")) & (F.col("row") == F.col("of_row")))
                  .select("key", "text", "wanted")
                  .mapInArrow(_cut_segments(window),
-                             f"key {kind}, shard bigint, segment bigint, words binary"))
-    matched = (sequences.repartition("shard").sortWithinPartitions("shard", "key", "segment")
+                             f"key {kind}, part bigint, shard bigint, segment bigint, start bigint, words binary"))
+    matched = (sequences.repartition("part").sortWithinPartitions("part", "key", "segment")
                .mapInArrow(_match_shards(window), place)
                .groupBy("shard", "segment")
                .agg(F.collect_list(F.struct("start", "n")).alias("earlier")))
