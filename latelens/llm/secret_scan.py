@@ -24,12 +24,11 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
 #: Random-looking strings that are no secrets: UUIDs, paths and hyphenated or underscored
-#: words, times, and strings with a run of eight equal characters.
+#: words, and times. Each pattern covers the whole string.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^/?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))+/?$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"(.)\1{7}",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-][0-9]{2}-?[0-9]{2}(-?[0-9]{2})?(Z|[+-][0-9]{4})?)?$",
 )
 
 
