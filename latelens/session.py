@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -101,10 +102,33 @@ def materialize(df, job: str):
     recomputing the job) in a folder every executor can reach. Each call gets
     a folder of its own under ``<shared>/latelens/materialized/``.
     """
-    import uuid
+    path = _new_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
-    spark = df.sparkSession
-    path = posixpath.join(shared_dir(spark), "latelens", "materialized",
+def _new_folder(spark: SparkSession, job: str) -> str:
+    return posixpath.join(shared_dir(spark), "latelens", "materialized",
                           f"{job}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+
+class Rounds:
+    """Stores the table of each round of an iteration in the shared folder.
+
+    ``keep`` writes a table, reads it back and removes the one it wrote before,
+    so a long iteration takes the disk of two rounds. Only folders that this
+    object made are removed; the last table stays for its readers.
+    """
+
+    def __init__(self, job: str):
+        self.job = job
+        self.path: str | None = None
+
+    def keep(self, df):
+        spark, before = df.sparkSession, self.path
+        self.path = _new_folder(spark, self.job)
+        df.write.parquet(self.path)
+        if before:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return spark.read.parquet(self.path)
