@@ -8,7 +8,10 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latelens.llm.centroids import cluster_vectors, with_inertia
+from latelens.llm.exact_dedup import exact_copies
 from latelens.llm.line_dedup import remove_repeated_lines
+from latelens.llm.manifest import folded, manifest, proof_digest, row_digest
 from latelens.llm.mixing import mix_sources
 from latelens.llm.neighbours import near_copies
 from latelens.llm.ngram_join import similar_groups
@@ -95,3 +98,33 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of at least 0.9."""
     return near_copies(read_table(spark, sf_dir, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it still holds after a change.
+
+    The change takes the line ends out of half of the texts, told by a checksum
+    of the id; only documents without any pass as unchanged.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                                  leaf(text).alias("found")))
+    return proven.select("row.doc_id", "row.leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded(F.col("row.found"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document stays of each group with the same text, and whether it is this one."""
+    return exact_copies(read_table(spark, sf_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding after three moves of sixteen centroids."""
+    return with_inertia(cluster_vectors(read_table(spark, sf_dir, "embeddings")))
