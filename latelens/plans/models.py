@@ -1,13 +1,13 @@
 """Sketches and models over the delivery data: approximate distinct counts and
-quantiles, delivery-zone clustering, a late-delivery classifier and an order
-volume forecast."""
+quantiles, delivery-zone clustering, a late-delivery classifier, a regression of
+delivery times and an order volume forecast."""
 
 from __future__ import annotations
 
 import math
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens.functions.timeparse import days_between, order_month
@@ -93,7 +93,8 @@ SCORING_START = "2023-07-01"
 
 def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame,
                    sellers: DataFrame) -> DataFrame:
-    """Features known at purchase time, one row per delivered order, plus the label.
+    """Features known at purchase time, one row per delivered order, plus what models learn:
+    ``label`` (1 if it arrived late) and ``delivery_days`` (purchase to delivery).
 
     Customer state, purchase month and weekday, the promised delivery window,
     the order's lines, goods value, freight and its sellers' states. Delivery
@@ -106,7 +107,9 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame,
                     F.dayofweek("order_purchase_timestamp").alias("purchase_weekday"),
                     days_between("order_purchase_timestamp", "order_estimated_delivery_date")
                     .alias("promised_days"),
-                    (F.col("days_late") > 0).cast("double").alias("label")))
+                    (F.col("days_late") > 0).cast("double").alias("label"),
+                    days_between("order_purchase_timestamp", "order_delivered_customer_date")
+                    .alias("delivery_days")))
     lines = (distinct_lines(items)
              .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
              .join(base.select("order_id", "customer_state"), "order_id")
@@ -124,9 +127,9 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame,
             .fillna({"customer_state": "?", "seller_state": "?"}))
 
 
-def _classifier_pipeline():
+def _on_features(model):
+    """``model`` behind the steps that turn order features into its ``features`` vector."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
     cats = ["customer_state", "seller_state", "purchase_month", "purchase_weekday"]
@@ -140,12 +143,10 @@ def _classifier_pipeline():
     scaler = StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["_num_s"],
                                outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=0.03, elasticNetParam=0.0)
     return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
-def _saved_and_loaded(pipeline_model, spark):
+def _saved_and_loaded(pipeline_model, spark, name):
     """Save the fitted pipeline in the shared folder and load it back.
 
     The saved model is an artifact that can be reused for later scoring; the
@@ -157,11 +158,27 @@ def _saved_and_loaded(pipeline_model, spark):
     from pyspark.ml import PipelineModel
 
     path = posixpath.join(shared_dir(spark), "latelens", "models",
-                          f"late_delivery-{uuid.uuid4().hex}")
+                          f"{name}-{uuid.uuid4().hex}")
     pipeline_model.write().save(path)
     return PipelineModel.load(path)
 
 
+def _scored_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
+                   scoring_start: str, model, name: str, output: Column) -> DataFrame:
+    """(order_id, ``output``) for the delivered orders bought from ``scoring_start`` on, by ``model``
+    fitted to those bought before."""
+    # Every fitting stage and the scoring pass read the features: compute them once.
+    feats = order_features(orders, customers, items, sellers).persist()
+    try:
+        cut = F.to_timestamp_ntz(F.lit(f"{scoring_start} 00:00:00"))
+        train = feats.filter(F.col("order_purchase_timestamp") < cut)
+        score = feats.filter(F.col("order_purchase_timestamp") >= cut)
+        fitted = _saved_and_loaded(_on_features(model).fit(train), orders.sparkSession, name)
+        return materialize(fitted.transform(score).select("order_id", output), f"{name}_scores")
+    finally:
+        feats.unpersist()
+
+
 def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: DataFrame,
                              sellers: DataFrame, scoring_start: str = SCORING_START) -> DataFrame:
     """Train on delivered orders bought before ``scoring_start`` and return
@@ -170,20 +187,28 @@ def late_delivery_classifier(orders: DataFrame, customers: DataFrame, items: Dat
     A distributed logistic regression over one-hot state, seller-state, month
     and weekday indicators and standardised numeric features.
     """
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
-    # Every fitting stage and the scoring pass read the features: compute them once.
-    feats = order_features(orders, customers, items, sellers).persist()
-    try:
-        cut = F.to_timestamp_ntz(F.lit(f"{scoring_start} 00:00:00"))
-        train = feats.filter(F.col("order_purchase_timestamp") < cut)
-        score = feats.filter(F.col("order_purchase_timestamp") >= cut)
-        fitted = _saved_and_loaded(_classifier_pipeline().fit(train), orders.sparkSession)
-        scored = fitted.transform(score).select(
-            "order_id", vector_to_array("probability")[1].alias("late_probability"))
-        return materialize(scored, "late_delivery_scores")
-    finally:
-        feats.unpersist()
+    model = LogisticRegression(labelCol="label", maxIter=50, regParam=0.03, elasticNetParam=0.0)
+    return _scored_orders(orders, customers, items, sellers, scoring_start, model, "late_delivery",
+                          vector_to_array("probability")[1].alias("late_probability"))
+
+
+def delivery_days_prediction(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                             sellers: DataFrame, scoring_start: str = SCORING_START) -> DataFrame:
+    """Predict, from what is known at purchase, how many days an order takes to reach the customer.
+
+    Learns from delivered orders bought before ``scoring_start`` and returns
+    (order_id, predicted_days) for those bought from then on. A linear
+    regression over the features of the late-delivery classifier; no prediction
+    is below 0.
+    """
+    from pyspark.ml.regression import LinearRegression
+
+    model = LinearRegression(labelCol="delivery_days", regParam=0.01, elasticNetParam=0.0)
+    return _scored_orders(orders, customers, items, sellers, scoring_start, model, "delivery_days",
+                          F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))
 
 
 # ---------------------------------------------------------------------------

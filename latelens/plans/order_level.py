@@ -318,7 +318,7 @@ def quarantined_orders(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Check queries in DuckDB over the raw tables.
 
-_ORDERS_SQL = """
+ORDERS_SQL = """
 WITH od AS (
   SELECT DISTINCT order_id, customer_id,
     strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS order_purchase_timestamp,
@@ -337,7 +337,7 @@ def _r(n: str, d: str) -> str:
     return sql_ratio_round2(n, d)
 
 
-SELLER_LATENESS_TREND_SQL = _ORDERS_SQL + f"""
+SELLER_LATENESS_TREND_SQL = ORDERS_SQL + f"""
 , g AS (SELECT seller_id, strftime(order_purchase_timestamp, '%Y-%m') AS order_month,
                any_value(year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp)) AS k,
                count(*) AS t, sum(late) AS l
@@ -351,7 +351,7 @@ SELECT seller_id, order_month, t AS total_orders, CAST(l AS BIGINT) AS late_orde
   {_r('l * 100', 't')} AS late_rate, seller_id IN (SELECT seller_id FROM rose) AS rose_three_months
 FROM g"""
 
-FREIGHT_OUTLIERS_BY_CATEGORY_SQL = _ORDERS_SQL + """
+FREIGHT_OUTLIERS_BY_CATEGORY_SQL = ORDERS_SQL + """
 , l AS (SELECT li.order_id, li.order_item_id, coalesce(t.product_category_name_english, 'Unknown') AS category,
                li.price, li.freight_value, li.freight_value * 100.0 / li.price AS freight_share
         FROM li LEFT JOIN products p ON li.product_id = p.product_id
@@ -369,7 +369,7 @@ g AS (SELECT seller_state, sum(CAST(round(price * 100) AS BIGINT)) / 100.0 AS go
       FROM (SELECT DISTINCT seller_state, order_id, order_item_id, price FROM master) GROUP BY 1)
 SELECT r.*, g.goods_value FROM r JOIN g ON r.seller_state IS NOT DISTINCT FROM g.seller_state"""
 
-ORDER_FACTS_SQL = _ORDERS_SQL + """
+ORDER_FACTS_SQL = ORDERS_SQL + """
 , l AS (SELECT order_id, count(*) AS lines, sum(CAST(round(price * 100) AS BIGINT)) AS g,
                sum(CAST(round(freight_value * 100) AS BIGINT)) AS f FROM li GROUP BY order_id),
 p AS (SELECT order_id, count(*) AS payments, sum(CAST(round(payment_value * 100) AS BIGINT)) AS v
@@ -395,7 +395,7 @@ g AS (SELECT CASE WHEN customer_state IN ('AC', 'AM', 'AP', 'PA', 'RO', 'RR', 'T
 SELECT region, n AS total_orders, fr / 100.0 AS freight_total, pd / 100.0 AS paid_value,
   coalesce({_r('fr * 100', 'pd')}, 0) AS freight_ratio FROM g"""
 
-SELLER_DELIVERY_SCORECARD_SQL = _ORDERS_SQL + f"""
+SELLER_DELIVERY_SCORECARD_SQL = ORDERS_SQL + f"""
 , po AS (SELECT li.seller_id, o.order_id, any_value(o.days_late) AS days_late, any_value(o.late) AS late,
                 count(*) AS n, sum(CAST(round(price * 100) AS BIGINT)) AS g,
                 sum(CAST(round(freight_value * 100) AS BIGINT)) AS f
@@ -407,7 +407,7 @@ SELECT ps.seller_id, s.seller_state, CAST(t AS BIGINT) AS total_orders, CAST(lt
   CAST(n AS BIGINT) AS lines, g / 100.0 AS goods_value, f / 100.0 AS freight_total
 FROM ps LEFT JOIN sellers s ON ps.seller_id = s.seller_id"""
 
-CATEGORY_DELIVERY_SCORECARD_SQL = _ORDERS_SQL + f"""
+CATEGORY_DELIVERY_SCORECARD_SQL = ORDERS_SQL + f"""
 , named AS (SELECT pr.product_id, t.product_category_name_english FROM products pr
             LEFT JOIN category_translation t ON pr.product_category_name = t.product_category_name
             WHERE pr.product_category_name IS NOT NULL),
@@ -426,7 +426,7 @@ SELECT cat AS product_category_name_english, CAST(t AS BIGINT) AS total_orders,
   f / 100.0 AS freight_total
 FROM pc"""
 
-CITY_DELIVERY_SCORECARD_SQL = _ORDERS_SQL + f"""
+CITY_DELIVERY_SCORECARD_SQL = ORDERS_SQL + f"""
 , g AS (SELECT c.customer_state, c.customer_city, count(*) AS t, sum(late) AS lt,
                sum(days_late) AS ds, count(days_late) AS dn
         FROM o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
@@ -435,14 +435,14 @@ SELECT customer_state, customer_city, CAST(t AS BIGINT) AS total_orders,
   CAST(lt AS BIGINT) AS late_orders, {_r('lt * 100', 't')} AS late_rate,
   {_r('ds', 'dn')} AS avg_days_late FROM g"""
 
-STATE_MONTHLY_LATE_TREND_SQL = _ORDERS_SQL + f"""
+STATE_MONTHLY_LATE_TREND_SQL = ORDERS_SQL + f"""
 , g AS (SELECT c.customer_state, strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month,
                count(*) AS t, sum(late) AS lt
         FROM o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id GROUP BY 1, 2)
 SELECT customer_state, order_month, CAST(t AS BIGINT) AS total_orders,
   CAST(lt AS BIGINT) AS late_orders, {_r('lt * 100', 't')} AS late_rate FROM g"""
 
-SELLER_CUSTOMER_LANES_SQL = _ORDERS_SQL + f"""
+SELLER_CUSTOMER_LANES_SQL = ORDERS_SQL + f"""
 , lanes AS (SELECT DISTINCT s.seller_state, c.customer_state, o.order_id, o.days_late, o.late
             FROM o JOIN shop_customers c ON o.customer_id = c.customer_id
             JOIN li ON li.order_id = o.order_id JOIN sellers s ON li.seller_id = s.seller_id
@@ -453,7 +453,7 @@ SELECT seller_state, customer_state, CAST(t AS BIGINT) AS total_orders,
   CAST(lt AS BIGINT) AS late_orders, {_r('lt * 100', 't')} AS late_rate,
   {_r('ds', 'dn')} AS avg_days_late FROM g"""
 
-REVIEW_SCORE_BY_DELIVERY_STATUS_SQL = _ORDERS_SQL + f"""
+REVIEW_SCORE_BY_DELIVERY_STATUS_SQL = ORDERS_SQL + f"""
 , rv AS (SELECT DISTINCT ON (review_id, order_id) order_id, review_score FROM order_reviews),
 j AS (SELECT CASE WHEN o.days_late > 0 THEN 'Late' WHEN o.days_late = 0 THEN 'On Time'
                   ELSE 'Early' END AS delivery_status, o.order_id, rv.review_score
@@ -462,7 +462,7 @@ SELECT delivery_status, CAST(count(DISTINCT order_id) AS BIGINT) AS reviewed_ord
   CAST(count(*) AS BIGINT) AS reviews, {_r('sum(review_score)', 'count(*)')} AS avg_score
 FROM j GROUP BY delivery_status"""
 
-STATE_DELIVERY_TIME_QUARTILES_SQL = _ORDERS_SQL + """
+STATE_DELIVERY_TIME_QUARTILES_SQL = ORDERS_SQL + """
 , d AS (SELECT c.customer_state,
                date_diff('second', o.order_purchase_timestamp, o.delivered_at) / 86400.0 AS dd
         FROM o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id)
@@ -544,7 +544,7 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     return q.select("review_score", F.col("_n").cast("long").alias("reviews"), "q25", "q50", "q75")
 
 
-PAYMENT_TYPE_MIX_SQL = _ORDERS_SQL + f"""
+PAYMENT_TYPE_MIX_SQL = ORDERS_SQL + f"""
 , j AS (SELECT c.customer_state, pa.payment_type, o.order_id, count(*) AS p,
                sum(CAST(round(pa.payment_value * 100) AS BIGINT)) AS v,
                sum(pa.payment_installments) AS i, count(pa.payment_installments) AS n

@@ -31,6 +31,13 @@ def late_delivery_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
                                            r.sellers)
 
 
+def delivery_days_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days from purchase to delivery, as predicted at purchase time, of recent orders."""
+    r = RawTables(spark, raw_dir)
+    return models.delivery_days_prediction(r.shop_orders, r.shop_customers, r.order_items,
+                                           r.sellers)
+
+
 def order_volume_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delivered orders per customer state forecast for the coming months."""
     r = RawTables(spark, raw_dir)
