@@ -94,13 +94,18 @@ def daily_orders_in_transit(orders: DataFrame) -> DataFrame:
         change(F.col("delivery"), none, one, -held, -overdue))))
     known = changes.where(" OR ".join(f"{c} <> 0" for c in counts)).groupBy("day").agg(
         *(F.sum(c).alias(c) for c in counts))
-    calendar = known.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
-        F.explode(F.sequence("first", "last")).alias("day"))
-    # One row for each calendar day, whatever the number of orders.
-    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return calendar.join(known, "day", "left").na.fill(0).select(
-        "day", "picked_up", "delivered", F.sum("in_transit").over(so_far).alias("in_transit"),
-        F.sum("overdue").over(so_far).alias("overdue"))
+    # One row for each day with events, whatever the number of orders. It stands for the days up
+    # to the next one, which hold the same orders.
+    by_day = Window.orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
+    held_from = known.select(
+        "day", until.alias("until"), "picked_up", "delivered",
+        F.sum("in_transit").over(so_far).alias("in_transit"), F.sum("overdue").over(so_far).alias("overdue"))
+    return held_from.withColumn("event_day", F.col("day")).withColumn(
+        "day", F.explode(F.sequence("day", "until"))).select(
+        "day", *(F.when(F.col("day") == F.col("event_day"), F.col(c)).otherwise(0).alias(c)
+                 for c in ("picked_up", "delivered")), "in_transit", "overdue")
 
 
 def customer_return_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
