@@ -1,15 +1,15 @@
 """Building blocks of the write jobs: the generic ETL transform and the
-master merge."""
+comparison of stored rows with new ones."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens.functions.timeparse import cast_timestamps
-from latelens.plans.master import ORDERS_MASTER_CHECK_SQL, build_master
+from latelens.plans.master import ORDERS_MASTER_CHECK_SQL
 
 # Fill values of the ETL job: text and numbers.
 UNKNOWN_TEXT = "Unknown"
@@ -39,24 +39,19 @@ def etl_transform(df: DataFrame, time_cols: Sequence[str] = (), text_fill: Seque
     return out
 
 
-def merge_into_master(stored: DataFrame | None, batch_orders: DataFrame,
-                      batch_items: DataFrame, batch_payments: DataFrame,
-                      customers: DataFrame, products: DataFrame, sellers: DataFrame,
-                      translation: DataFrame) -> DataFrame:
-    """The stored master without every order the batch touches, plus the master
-    built from the batch.
+def differing_groups(left: DataFrame, right: DataFrame, group: Column) -> list[str]:
+    """The values of ``group`` for which the two tables do not hold the same rows.
 
-    A batch order that is no longer delivered (or lost its delivery time)
-    therefore leaves the table. Merging the same batch twice equals merging it
-    once. The anti-join shuffles only the batch's order ids, which are few
-    next to the stored table.
+    Rows are compared by their number and the sum of their hashes.
     """
-    fresh = build_master(batch_orders, customers, batch_items, batch_payments, products,
-                         sellers, translation)
-    if stored is None:
-        return fresh
-    touched = batch_orders.select("order_id").distinct()
-    return stored.join(touched, "order_id", "left_anti").unionByName(fresh)
+    def summed(df: DataFrame, sign: int) -> DataFrame:
+        row = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
+        return df.groupBy(group.alias("group")).agg(
+            F.sum(F.lit(sign)).alias("rows"), F.sum(row * sign).alias("hashes"))
+
+    both = summed(left, 1).unionByName(summed(right, -1)).groupBy("group").agg(
+        F.sum("rows").alias("rows"), F.sum("hashes").alias("hashes"))
+    return [row.group for row in both.where("rows <> 0 OR hashes <> 0").collect()]
 
 
 # Check query in DuckDB: the ETL job with its default settings over payments.

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latelens.operators.versioned import commit_new_version, read_current
 from latelens.plans import reports
 from latelens.plans.master import master_from_raw, summary_of
 from latelens.session import job_dir
@@ -46,9 +47,25 @@ def orders_master_build(spark: SparkSession, raw_dir: str, output: str | None =
     return spark.read.parquet(path)
 
 
-def orders_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The reporting relation, published as the temporary view ``orders_summary``."""
-    summary = summary_of(orders_master(spark, raw_dir))
+def summary_dir(spark: SparkSession, raw_dir: str) -> str:
+    """Where the reporting relation of ``raw_dir`` is published by default."""
+    return job_dir(spark, SUMMARY_VIEW, raw_dir)
+
+
+def orders_summary(spark: SparkSession, raw_dir: str, master_path: str | None = None,
+                   output: str | None = None) -> DataFrame:
+    """Publish the reporting relation and return it as stored.
+
+    It is projected from the master table at ``master_path``, or from the raw
+    tables where none is given, and replaces the relation at ``output`` in one
+    step: readers see the old or the new one. SQL users of the session find it
+    as the view ``orders_summary``.
+    """
+    root = output or summary_dir(spark, raw_dir)
+    master = spark.read.parquet(master_path) if master_path else orders_master(spark, raw_dir)
+    version = commit_new_version(summary_of(master), root, keep=2)
+    log.info("orders_summary: version %d published at %s", version, root)
+    summary = read_current(spark, root)
     summary.createOrReplaceTempView(SUMMARY_VIEW)
     return summary
 

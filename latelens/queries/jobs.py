@@ -11,14 +11,16 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from latelens.operators.versioned import commit_new_version, read_current
+from latelens.functions.timeparse import order_month
+from latelens.operators.versioned import current_parts, read_current, replace_parts
 from latelens.plans import reports
-from latelens.plans.jobs import etl_transform, merge_into_master
-from latelens.plans.master import summary_of
+from latelens.plans.jobs import differing_groups, etl_transform
+from latelens.plans.master import build_master
 from latelens.plans.scorecards import enrich_shipments, region_courier_report
-from latelens.queries.delivery import orders_master, orders_master_build, SUMMARY_VIEW
-from latelens.session import job_dir, path_exists
+from latelens.queries.delivery import orders_master, orders_summary, summary_dir
+from latelens.session import Rounds, job_dir
 from latelens.sources import jdbc
 from latelens.sources.files import read_csv_typed, write_counted, write_csv
 from latelens.sources.raw import RawTables, read_raw
@@ -97,30 +99,25 @@ def etl_job(spark: SparkSession, raw_dir: str, target: str | None = None,
     return spark.read.parquet(path)
 
 
-def _stored_master(spark: SparkSession, raw_dir: str, master_path: str | None) -> DataFrame:
-    path = master_path or job_dir(spark, "orders_master", raw_dir)
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    log.info("no stored master at %s; building it once", path)
-    return orders_master_build(spark, raw_dir, output=path)
-
-
-def delivery_reports_run(spark: SparkSession, raw_dir: str, master_path: str | None = None,
+def delivery_reports_run(spark: SparkSession, raw_dir: str, summary_root: str | None = None,
                          output: str | None = None, parallelism: int = 4) -> DataFrame:
-    """Run the twenty reports over the stored master and write each to its own
-    folder ``<output>/<report>``, replacing the previous run.
-
-    The master is read from ``master_path`` (by default where
-    ``orders_master_build`` writes it), never rebuilt when present. Reports
-    are independent jobs and are submitted from a small thread pool, so the
-    cluster works on several at once; the eleven per-state reports share one
-    per-state aggregate. Returns (report_name, rows_written).
+    """Run the twenty reports over the published reporting relation and write
+    each to its own folder ``<output>/<report>``, replacing the previous run.
+
+    The relation is read from ``summary_root`` (by default where
+    ``orders_summary`` publishes it); the run fails if there is none and never
+    builds it. All reports read the version that was current when the run
+    began. They are independent jobs and are submitted from a small thread
+    pool, so the cluster works on several at once; the eleven per-state reports
+    share one per-state aggregate. Returns (report_name, rows_written).
     """
     root = output or job_dir(spark, "delivery_reports", raw_dir)
-    summary = summary_of(_stored_master(spark, raw_dir, master_path))
-    summary.createOrReplaceTempView(SUMMARY_VIEW)
+    published = summary_root or summary_dir(spark, raw_dir)
+    summary = read_current(spark, published)
+    if summary is None:
+        raise LookupError(f"nothing is published at {published}; run orders_summary first")
     # Eleven reports are functions of one per-state aggregate (a row per state):
-    # scan the master for it once and keep it, instead of once per report.
+    # scan the relation for it once and keep it, instead of once per report.
     stats = reports.order_stats(summary, [reports.STATE]).persist()
 
     def run(name: str) -> tuple[str, int]:
@@ -137,6 +134,12 @@ def delivery_reports_run(spark: SparkSession, raw_dir: str, master_path: str | N
     return spark.createDataFrame(written, "report_name string, rows_written bigint")
 
 
+def publish_and_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the reporting relation of the current raw tables, then run all reports over it."""
+    orders_summary(spark, raw_dir)
+    return delivery_reports_run(spark, raw_dir)
+
+
 def master_upsert(spark: SparkSession, raw_dir: str, batch_dir: str | None = None,
                   table_root: str | None = None) -> DataFrame:
     """Merge a batch of raw orders (with their lines and payments) into the
@@ -145,18 +148,39 @@ def master_upsert(spark: SparkSession, raw_dir: str, batch_dir: str | None = Non
     The batch's ``shop_orders``, ``order_items`` and ``order_payments`` are
     read from ``batch_dir`` (default: ``raw_dir`` itself, i.e. everything as
     one batch); customers, products, sellers and translations are the current
-    full tables of ``raw_dir``. The table lives at ``table_root`` as versioned
-    folders, so a stopped merge leaves the previous version in place.
+    full tables of ``raw_dir``. A batch order that is no longer delivered, or
+    lost its delivery time, leaves the table.
+
+    The table lives at ``table_root`` by purchase month. Only months whose rows
+    change are written anew, so merging a batch again writes nothing, and a
+    stopped merge leaves the previous version in place.
     """
-    root = table_root or job_dir(spark, "orders_master_merged", raw_dir)
-    full = RawTables(spark, raw_dir)
-    batch = RawTables(spark, batch_dir or raw_dir)
-    merged = merge_into_master(read_current(spark, root), batch.shop_orders, batch.order_items,
-                               batch.order_payments, full.shop_customers, full.products,
-                               full.sellers, full.category_translation)
-    version = commit_new_version(merged, root)
-    log.info("master_upsert: committed version %d at %s", version, root)
-    return read_current(spark, root)
+    root = table_root or job_dir(spark, "orders_master_by_month", raw_dir)
+    full, batch = RawTables(spark, raw_dir), RawTables(spark, batch_dir or raw_dir)
+    fresh = build_master(batch.shop_orders, full.shop_customers, batch.order_items,
+                         batch.order_payments, full.products, full.sellers,
+                         full.category_translation)
+    month = F.coalesce(order_month("order_purchase_timestamp"), F.lit("none"))
+    stored = current_parts(spark, root)
+    if stored is None:
+        replace_parts(fresh, root, month)
+        return current_parts(spark, root).read(spark)
+
+    scratch = Rounds("master_batch")
+    fresh = scratch.keep(fresh)
+    merged = batch.shop_orders.select("order_id").distinct()
+    # Where the batch's orders are stored now: a scan of two columns.
+    held = (stored.read(spark).select("order_id", month.alias("month"))
+            .join(merged, "order_id", "left_semi").select("month").distinct())
+    replaced = differing_groups(
+        stored.read(spark, [row.month for row in held.collect()]).join(merged, "order_id", "left_semi"),
+        fresh, month)
+    if replaced:
+        others = stored.read(spark, replaced).join(merged, "order_id", "left_anti")
+        version = replace_parts(others.unionByName(fresh.where(month.isin(replaced))), root, month, replaced)
+        log.info("master_upsert: version %d at %s replaces %d months", version, root, len(replaced))
+    scratch.remove(spark)
+    return current_parts(spark, root).read(spark)
 
 
 def ingest_csv(spark: SparkSession, csv_paths: dict[str, str], raw_dir: str,

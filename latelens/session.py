@@ -125,10 +125,15 @@ class Rounds:
         self.path: str | None = None
 
     def keep(self, df):
-        spark, before = df.sparkSession, self.path
-        self.path = _new_folder(spark, self.job)
-        df.write.parquet(self.path)
-        if before:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+        spark, path = df.sparkSession, _new_folder(df.sparkSession, self.job)
+        df.write.parquet(path)
+        self.remove(spark)
+        self.path = path
+        return spark.read.parquet(path)
+
+    def remove(self, spark: SparkSession) -> None:
+        """Remove the table that ``keep`` returned last, once nothing reads it any more."""
+        if self.path:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        return spark.read.parquet(self.path)
+        self.path = None

@@ -7,11 +7,13 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from latelens.operators.versioned import commit_new_version, current_version, read_current
+from latelens.operators.versioned import (
+    commit_new_version, current_parts, current_version, read_current, replace_parts)
 from latelens.plans.jobs import etl_transform
-from latelens.plans.master import MASTER_COLUMNS
+from latelens.plans.master import MASTER_COLUMNS, SUMMARY_COLUMNS
 from latelens.plans.reports import REPORTS
 from latelens.queries import delivery, jobs
 from latelens.sources.files import read_csv_typed, write_csv
@@ -64,16 +66,31 @@ def test_etl_fills_and_flags(spark):
         ("p", 1, "voucher", 1, 12.5, "Yes")]
 
 
-def test_reports_run_writes_every_report(spark, small_dir, tmp_out):
-    master_path = os.path.join(tmp_out, "master")
-    delivery.orders_master_build(spark, small_dir, output=master_path)
-    out = os.path.join(tmp_out, "reports")
-    written = {r.report_name: r.rows_written for r in
-               jobs.delivery_reports_run(spark, small_dir, master_path=master_path,
-                                         output=out).collect()}
+def test_reports_run_reads_the_published_relation(spark, small_dir, mid_dir, tmp_out):
+    published, out = os.path.join(tmp_out, "summary"), os.path.join(tmp_out, "reports")
+    with pytest.raises(LookupError, match="nothing is published"):
+        jobs.delivery_reports_run(spark, small_dir, summary_root=published, output=out)
+    delivery.orders_summary(spark, mid_dir, output=published)
+    delivery.orders_summary(spark, small_dir, output=published)
+    # The raw tables named here are not those that were published, so the run can't have read them.
+    written = {r.report_name: r.rows_written for r in jobs.delivery_reports_run(
+        spark, mid_dir, summary_root=published, output=out).collect()}
     assert set(written) == set(REPORTS)
     for name, rows in written.items():
-        assert spark.read.parquet(os.path.join(out, name)).count() == rows
+        found = bag(spark.read.parquet(os.path.join(out, name)))
+        assert found == bag(getattr(delivery, name)(spark, small_dir)), name
+        assert sum(found.values()) == rows
+
+
+def test_published_relation_keeps_two_versions(spark, small_dir, tmp_out):
+    master_path, published = os.path.join(tmp_out, "master"), os.path.join(tmp_out, "summary")
+    delivery.orders_master_build(spark, small_dir, output=master_path)
+    for _ in range(4):
+        summary = delivery.orders_summary(spark, small_dir, master_path, published)
+    assert current_version(spark, published) == 3
+    assert len([f for f in os.listdir(published) if "=" in f]) == 2
+    assert bag(summary) == bag(spark.table("orders_summary")) == bag(
+        spark.read.parquet(master_path).select(*SUMMARY_COLUMNS))
 
 
 def _write_batch(spark, raw_dir, folder, order_ids):
@@ -96,7 +113,43 @@ def test_master_merge_laws(spark, small_dir, tmp_out):
     twice = bag(jobs.master_upsert(spark, small_dir, batch_dir=b2, table_root=table))
     full = bag(delivery.orders_master(spark, small_dir))
     assert once == twice == full
-    assert current_version(spark, table) == 2
+    assert current_version(spark, table) == 1, "the same batch again writes nothing"
+
+
+def test_merge_writes_only_months_that_change(spark, small_dir, tmp_out):
+    table, batch = os.path.join(tmp_out, "merged"), os.path.join(tmp_out, "batch")
+    jobs.master_upsert(spark, small_dir, table_root=table)
+    before = current_parts(spark, table).folders
+    bought = F.substring("order_purchase_timestamp", 1, 7)
+    march = (read_raw(spark, small_dir, "shop_orders")
+             .where((bought == "2022-03") & (F.col("order_status") == "delivered")
+                    & F.col("order_delivered_customer_date").isNotNull()).select("order_id").distinct())
+    moved, gone, same = sorted(r.order_id for r in march.collect())[:3]
+    _write_batch(spark, small_dir, batch, march.where(F.col("order_id").isin(moved, gone, same)))
+    # One order is bought in May after all, one is canceled, one is sent again as it was.
+    path = os.path.join(batch, "shop_orders.parquet")
+    changed = read_raw(spark, batch, "shop_orders").withColumns({
+        "order_purchase_timestamp": F.when(F.col("order_id") == moved, "2022-05-01 00:00:00")
+        .otherwise(F.col("order_purchase_timestamp")),
+        "order_status": F.when(F.col("order_id") == gone, "canceled").otherwise(F.col("order_status"))}).toPandas()
+    spark.createDataFrame(changed, read_raw(spark, batch, "shop_orders").schema).write.mode("overwrite").parquet(path)
+    merged = jobs.master_upsert(spark, small_dir, batch_dir=batch, table_root=table)
+    after = current_parts(spark, table).folders
+    assert {month for month in after if after[month] != before.get(month)} == {"2022-03", "2022-05"}
+    assert merged.where(F.col("order_id") == gone).count() == 0
+    assert {r.m for r in merged.where(F.col("order_id") == moved).select(
+        F.date_format("order_purchase_timestamp", "yyyy-MM").alias("m")).collect()} == {"2022-05"}
+    others = ~F.col("order_id").isin(moved, gone)
+    assert bag(merged.where(others)) == bag(delivery.orders_master(spark, small_dir).where(others))
+
+
+def test_partitioned_table_without_rows(spark, tmp_out):
+    root = os.path.join(tmp_out, "parts")
+    replace_parts(spark.range(0).toDF("x"), root, F.lit("a"))
+    assert current_parts(spark, root).read(spark).columns == ["x"]
+    replace_parts(spark.range(3).toDF("x"), root, F.col("x").cast("string"))
+    replace_parts(spark.range(0).toDF("x"), root, F.lit("a"), ["0", "2", "none"])
+    assert [r.x for r in current_parts(spark, root).read(spark).collect()] == [1]
 
 
 def test_versioned_table_keeps_old_version_until_commit(spark, tmp_out):
