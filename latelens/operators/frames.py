@@ -1,48 +1,8 @@
-"""Small DataFrame helpers used in exploratory work on the delivery tables.
-
-Each is one or two Spark calls; they exist so that notebooks and jobs say
-the same thing the same way (null placement in sorts, suffixes on clashing
-join columns, tie-breaking in top-k).
-"""
+"""Joins of tables that share column names."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def columns_matching(df: DataFrame, fragment: str) -> list[str]:
-    """Names of the columns that contain ``fragment``, ignoring case, in table order."""
-    frag = fragment.lower()
-    return [c for c in df.columns if frag in c.lower()]
-
-
-def select_matching(df: DataFrame, fragment: str) -> DataFrame:
-    """Only the columns whose name contains ``fragment`` (case-insensitive)."""
-    return df.select(*columns_matching(df, fragment))
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename the listed columns that exist; others are left alone."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with a value in every listed column (NaN counts as missing)."""
-    return df.dropna(subset=list(columns))
-
-
-def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Rows whose ``column`` is one of ``values`` (exact comparison)."""
-    return df.filter(F.col(column).isin(list(values)))
-
-
-def zero_to_null(c: str | Column) -> Column:
-    """A zero becomes null (a denominator that must not be divided by)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.nullif(col, F.lit(0))
+from pyspark.sql import DataFrame
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
@@ -58,19 +18,3 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, left_on: str, right_on
     lk, rk = lmap.get(left_on, left_on), rmap.get(right_on, right_on)
     l2, r2 = left.withColumnsRenamed(lmap), right.withColumnsRenamed(rmap)
     return l2.join(r2, l2[lk] == r2[rk], how)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Sort on (column, ascending) keys with nulls last in both directions,
-    the placement of the table libraries."""
-    order = [F.asc_nulls_last(c) if asc else F.desc_nulls_last(c) for c, asc in keys]
-    return df.orderBy(*order)
-
-
-def top_k(df: DataFrame, metric: str, k: int, tie_keys: Sequence[str] = (),
-          descending: bool = True) -> DataFrame:
-    """The first ``k`` rows by ``metric`` (nulls first when descending, as SQL
-    sorts them), ties broken by ``tie_keys``. Spark keeps only ``k`` rows per
-    partition before the final merge."""
-    first = F.desc_nulls_first(metric) if descending else F.asc_nulls_last(metric)
-    return df.orderBy(first, *[F.asc_nulls_last(c) for c in tie_keys]).limit(k)

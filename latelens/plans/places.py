@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from latelens.functions.rounding import ratio_round2, sql_cents, sql_ratio_round2, to_cents
+from latelens.operators.frames import join_with_suffixes
 from latelens.plans.order_level import (
     ORDERS_SQL, ZIP_PREFIX_CENTROIDS_SQL, delivered_orders, distinct_lines, zip_prefix_centroids)
 
@@ -72,17 +73,16 @@ def delivery_by_distance(orders: DataFrame, customers: DataFrame, items: DataFra
     places = zip_prefix_centroids(geolocation).select(
         F.col("geolocation_zip_code_prefix").alias("prefix"), "lat", "lng")
 
-    def located(table: DataFrame, key: str, prefix: str, lat: str, lng: str) -> DataFrame:
-        return table.join(places, F.col(prefix) == F.col("prefix"), "left").select(
-            key, F.col("lat").alias(lat), F.col("lng").alias(lng))
+    def located(table: DataFrame, key: str, prefix: str) -> DataFrame:
+        return table.join(places, table[prefix] == places.prefix, "left").select(key, "lat", "lng")
 
-    buyers = located(customers, "customer_id", "customer_zip_code_prefix", "lat_to", "lng_to")
-    senders = located(sellers, "seller_id", "seller_zip_code_prefix", "lat_from", "lng_from")
     placed = delivered_orders(orders).select("order_id", "customer_id", "days_late").join(
-        buyers, "customer_id", "left")
+        located(customers, "customer_id", "customer_zip_code_prefix"), "customer_id", "left")
     lines = (distinct_lines(items).select("order_id", "seller_id", to_cents("freight_value").alias("freight"))
-             .join(placed, "order_id").join(senders, "seller_id", "left"))
-    km = distance_km(F.col("lat_from"), F.col("lng_from"), F.col("lat_to"), F.col("lng_to"))
+             .join(placed, "order_id"))
+    lines = join_with_suffixes(lines, located(sellers, "seller_id", "seller_zip_code_prefix"),
+                               "seller_id", "seller_id", suffixes=("_to", "_from"))
+    km = distance_km(*map(F.col, ("lat_from", "lng_from", "lat_to", "lng_to")))
     per_order = (lines.groupBy((F.floor(km / BAND_KM) * BAND_KM).alias("from_km"), "order_id")
                  .agg(F.count(F.lit(1)).alias("lines"), F.first("days_late").alias("days_late"),
                       F.sum("freight").alias("freight"), F.count("freight").alias("priced")))

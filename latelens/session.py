@@ -95,6 +95,12 @@ def matching(spark: SparkSession, pattern: str) -> list:
     return list(fs.globStatus(path) or [])
 
 
+def input_paths(df) -> list[str]:
+    """The files that ``df`` reads, written as in the ``_metadata.file_path`` column."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return [jvm.org.apache.hadoop.fs.Path(name).toString() for name in df.inputFiles()]
+
+
 def materialize(df, job: str):
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

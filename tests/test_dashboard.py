@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from latelens.plans import dashboard, models, payments, places
+from latelens.plans import dashboard, lateness, models, payments, places
 from latelens.plans.order_level import delivered_orders
 from latelens.queries import dashboard as queries
 from latelens.queries.models import delivery_days_prediction
@@ -182,6 +182,61 @@ def test_reconciliation_sets_unbalanced_orders_aside(spark, tmp_out):
     assert aside == {k: v for k, v in want.items() if v[3] != payments.BALANCED}
 
 
+def test_causes_of_late_orders(spark):
+    def late(order_id: str, pickup: str | None) -> dict:
+        return order(order_id, "2022-01-01", "2022-01-20", "2022-01-15", pickup=pickup)
+
+    orders = table(spark, "shop_orders", late("carrier", "2022-01-04"), late("both", "2022-01-06"),
+                   late("seller", "2022-01-11"), late("no pickup", None), late("no lines", "2022-01-06"),
+                   order("on time", "2022-01-01", "2022-01-15", "2022-01-15", pickup="2022-01-11"))
+    limits = [("carrier", 5), ("both", 1), ("both", 5), ("seller", 5), ("no pickup", 5), ("on time", 5)]
+    items = table(spark, "order_items", *({"order_id": o, "order_item_id": i, "shipping_limit_date":
+                                           f"2022-01-{day:02d} 00:00:00"} for i, (o, day) in enumerate(limits)))
+    # Five and a half days late; the deadline is midnight of the fifth, pickups are at noon.
+    assert as_dict(lateness.late_order_causes(orders, items), "order_id") == {
+        ("carrier",): (5, 0.0, "carrier"), ("both",): (5, 1.5, "both"), ("seller",): (5, 6.5, "seller"),
+        ("no pickup",): (5, None, "unknown"), ("no lines",): (5, None, "unknown")}
+
+
+def test_zones_rank_from_the_worst_late_rate(spark):
+    orders, customers, zones = [], [], []
+    for zone, (late, total) in enumerate([(1, 2), (2, 4), (3, 4), (0, 1)]):
+        zones.append((zone + 100, zone, float(zone), 1.0))
+        for i in range(total):
+            orders.append(order(f"{zone}-{i}", "2022-01-01", "2022-01-20" if i < late else "2022-01-05",
+                                "2022-01-10", customer=f"{zone}-{i}"))
+            customers.append({"customer_id": f"{zone}-{i}", "customer_zip_code_prefix": zone + 100})
+    orders += [order("lost", "2022-01-01", "2022-01-20", "2022-01-10", customer="nobody"),
+               order("far", "2022-01-01", "2022-01-20", "2022-01-10", customer="far")]
+    customers.append({"customer_id": "far", "customer_zip_code_prefix": 999})
+    centers = spark.createDataFrame(
+        zones, "geolocation_zip_code_prefix long, zone long, zone_lat double, zone_lng double")
+    found = as_dict(lateness.delivery_zone_performance(
+        table(spark, "shop_orders", *orders), table(spark, "shop_customers", *customers), centers), "zone")
+    assert {k[0]: (v[2], v[4], v[6]) for k, v in found.items()} == {
+        0: (2, 50.0, 2), 1: (4, 50.0, 2), 2: (4, 75.0, 1), 3: (1, 0.0, 4), None: (2, 100.0, None)}
+    assert found[None,][:2] == (None, None) and found[2,][:2] == (2.0, 1.0)
+
+
+def test_overdue_orders_and_where_they_are_stuck(spark):
+    def open_order(order_id: str, due: str, status: str = "shipped", **times) -> dict:
+        return order(order_id, "2022-01-01", None, due, status=status) | times
+
+    noon = "2022-01-02 12:00:00"
+    orders = table(
+        spark, "shop_orders", open_order("x", "2022-01-10", order_delivered_carrier_date=noon),
+        open_order("x", "2022-01-10", order_delivered_carrier_date=noon),
+        open_order("y", "2022-01-16", order_approved_at=noon), open_order("z", "2022-01-19"),
+        open_order("due today", "2022-01-20"), open_order("gone", "2022-01-10", status=" Canceled\t"),
+        order("there", "2022-01-20", "2022-01-21", "2022-01-10", status="shipped"))
+    customers = table(spark, "shop_customers", {"customer_id": "c", "customer_state": "SP"})
+    items = table(spark, "order_items", line("x", 1, price=1.5), line("x", 1, price=1.5), line("x", 2, price=2.0))
+    assert as_dict(lateness.undelivered_orders(orders, customers, items), "order_id") == {
+        ("x",): ("SP", "carrier", 10, "Critical", 3.5), ("y",): ("SP", "seller", 4, "Moderate", None),
+        ("z",): ("SP", "payment", 1, "Minor", None)}
+    assert lateness.undelivered_orders(orders, customers, items, as_of="2022-01-12 00:00:00").count() == 1
+
+
 def test_predicted_days_beat_the_median(spark, mid_dir):
     days = delivered_orders(RawTables(spark, mid_dir).shop_orders).toPandas()
     days["took"] = (days.order_delivered_customer_date - days.order_purchase_timestamp).dt.total_seconds() / 86400

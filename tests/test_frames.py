@@ -5,26 +5,9 @@ from __future__ import annotations
 from latelens.operators import frames
 
 
-def test_select_and_rename(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "Order_Id long, order_status long, x long")
-    assert frames.select_matching(df, "ORDER").columns == ["Order_Id", "order_status"]
-    assert frames.rename_columns(df, {"x": "y", "missing": "z"}).columns == \
-        ["Order_Id", "order_status", "y"]
-
-
 def test_join_with_suffixes_keeps_both_keys(spark):
     left = spark.createDataFrame([("a", "pt", 1)], "name string, cat string, v long")
     right = spark.createDataFrame([("pt", "en", 2)], "name string, english string, v long")
     out = frames.join_with_suffixes(left, right, "cat", "name")
     assert out.columns == ["name_x", "cat", "v_x", "name_y", "english", "v_y"]
     assert out.first().english == "en"
-
-
-def test_sort_top_k_and_nulls(spark):
-    df = spark.createDataFrame([("a", 3.0), ("b", None), ("c", 3.0), ("d", 1.0)], "k string, m double")
-    assert [r.k for r in frames.sort_rows(df, [("m", False), ("k", True)]).collect()] == \
-        ["a", "c", "d", "b"]
-    assert [r.k for r in frames.top_k(df, "m", 2, ["k"]).collect()] == ["b", "a"]
-    assert frames.drop_nulls(df, ["m"]).count() == 3
-    assert frames.filter_in(df, "k", ["a", "d"]).count() == 2
-    assert df.select(frames.zero_to_null("m")).filter("m is null").count() == 1

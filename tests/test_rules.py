@@ -210,9 +210,15 @@ def test_quartiles_interpolate(spark):
     assert (row.q25, row.q50, row.q75) == (1.75, 2.5, 4.75)
 
 
-def test_quantiles_exact_with_a_hot_group_and_a_null_group(spark):
+@pytest.mark.parametrize("partitions", [8, 700])
+def test_quantiles_exact_with_a_hot_group_and_a_null_group(spark, monkeypatch, partitions):
     import numpy as np
 
+    from latelens.operators import quantiles
+
+    # The number of buckets follows this setting; the result does not.
+    monkeypatch.setattr(quantiles, "bucket_count", lambda _: 4 * partitions)
+
     rng = np.random.default_rng(7)
     hot = np.round(rng.normal(0, 50, 20_000), 3)  # many distinct values in one group
     rows = [("hot", float(x)) for x in hot] + [("small", 1.0), ("small", 4.0)] + \
