@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from latelens.functions.rounding import cents_to_money, ratio_round2, to_cents
 from latelens.functions.timeparse import order_month
 from latelens.operators.versioned import read_current
-from latelens.plans.master import clean_orders, clean_products, enrich_lines, master_from_lines
-from latelens.session import job_dir, materialize
+from latelens.plans.master import build_master, clean_orders
+from latelens.session import job_dir
 from latelens.sources.raw import RawTables
 from latelens.streaming.io import keyed_merge, run_to_end, stream_raw
 
 # Layout version of the streaming plans. Saved progress and state only fit the
 # plan that wrote them, so a changed plan starts from folders of its own.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _dirs(spark: SparkSession, job: str, source: str, state_dir: str | None):
@@ -41,27 +41,34 @@ def streaming_master_build(spark: SparkSession, raw_dir: str, source_dir: str |
     payments, products, sellers and translations are the static tables of
     ``raw_dir``. The job is stateless - each order row's master rows depend
     only on that row and the static tables - so nothing waits for late data
-    and nothing is dropped. The Parquet file sink commits each micro-batch
-    exactly once through its metadata log, so a restart neither loses nor
-    doubles rows.
+    and nothing is dropped.
 
-    The static lines are enriched with product, category and seller once per
-    run and kept as a table in the shared folder, so a micro-batch joins
-    ready lines instead of repeating those lookups over every line.
+    A micro-batch reads only the lines and payments of its own orders and
+    writes to a folder of its own, which a replay after a stop replaces; so a
+    restart neither loses nor doubles rows, and a run without new orders
+    writes nothing.
     """
     source = source_dir or raw_dir
     checkpoint, table = _dirs(spark, "streaming_master", source, state_dir)
     static = RawTables(spark, raw_dir)
-    lines = materialize(enrich_lines(static.order_items, clean_products(static.products),
-                                     static.sellers, static.category_translation),
-                        "streaming_master_lines")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            ids = batch.select("order_id").distinct()
+            master = build_master(
+                batch, static.shop_customers, static.order_items.join(ids, "order_id", "left_semi"),
+                static.order_payments.join(ids, "order_id", "left_semi"), static.products,
+                static.sellers, static.category_translation)
+            master.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
     orders = stream_raw(spark, source, "shop_orders", pattern, max_files_per_trigger)
-    master = master_from_lines(orders, static.shop_customers, lines, static.order_payments)
-    query = (master.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", table)
+    query = (orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop("batch")
 
 
 def _delivered_stream(spark, source, pattern, max_files):
