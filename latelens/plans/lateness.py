@@ -9,6 +9,7 @@ from latelens.functions.labels import breach_severity
 from latelens.functions.rounding import (
     cents_to_money, ratio_round2, sql_cents, sql_ratio_round2, to_cents)
 from latelens.functions.timeparse import floor_days_between, order_month, parse_time, seconds_between
+from latelens.plans.models import SCORING_START
 from latelens.plans.order_level import ORDERS_SQL, delivered_orders, distinct_lines
 
 DAY = 86400
@@ -105,6 +106,46 @@ def seller_lateness_vs_expected(orders: DataFrame, customers: DataFrame, items:
         F.when(F.col("variance") > 0, F.round(surplus / F.sqrt("variance"), 2)).alias("deviation"))
 
 
+#: Percentage of past orders that a promise must have held for.
+KEPT = 95
+
+
+def delivery_promise_backtest(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                              sellers: DataFrame, later_from: str = SCORING_START) -> DataFrame:
+    """The delivery time that 95% of past orders kept on each lane, tested on later orders.
+
+    A lane leads from a seller state to a customer state; an order counts once
+    in each lane that its lines have. Past orders were bought before
+    ``later_from``. The estimates given at the time are tested beside the promise.
+    """
+    bought = F.to_date("order_purchase_timestamp")
+    placed = (delivered_orders(orders).join(customers.select("customer_id", "customer_state"), "customer_id")
+              .where("customer_state IS NOT NULL")
+              .select("order_id", "customer_state", (bought >= F.lit(later_from).cast("date")).alias("later"),
+                      F.datediff(F.to_date("order_delivered_customer_date"), bought).alias("transit"),
+                      F.datediff(F.to_date("order_estimated_delivery_date"), bought).alias("estimate"),
+                      (F.col("days_late") > 0).cast("long").alias("late")))
+    senders = (items.select("order_id", "seller_id").distinct().join(sellers.select("seller_id", "seller_state"), "seller_id")
+               .where("seller_state IS NOT NULL").select("order_id", "seller_state").distinct())
+    lane = ["seller_state", "customer_state"]
+    # One row for each lane and transit time; all figures follow from these.
+    days = placed.join(senders, "order_id").groupBy(*lane, "later", "transit").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("estimate").alias("estimate"), F.sum("late").alias("late"))
+    past, later = (F.when(F.col("later") == flag, F.col("orders")).otherwise(0) for flag in (False, True))
+    of_lane = Window.partitionBy(*lane)
+    kept = F.sum(past).over(of_lane.orderBy("transit")) * 100 >= F.sum(past).over(of_lane) * KEPT
+    promise = F.min(F.when(F.col("kept") & ~F.col("later"), F.col("transit"))).over(of_lane)
+    sums = days.withColumn("kept", kept).withColumn("promise", promise).groupBy(*lane).agg(
+        F.sum(past).alias("past_orders"), F.first("promise").cast("long").alias("promise_days"),
+        F.sum(later).alias("later_orders"), *(F.sum(F.when(F.col("later"), F.col(c))).alias(c) for c in ("estimate", "late")),
+        F.sum(F.when(F.col("later"), F.when(F.col("transit") > F.col("promise"), F.col("orders")).when(
+            F.col("promise").isNotNull(), 0))).alias("broken"))
+    return sums.select(*lane, "past_orders", "promise_days", "later_orders",
+                       ratio_round2("estimate", "later_orders").alias("estimate_days"),
+                       ratio_round2(F.col("late") * 100, "later_orders").alias("estimate_late_rate"),
+                       ratio_round2(F.col("broken") * 100, "later_orders").alias("promise_late_rate"))
+
+
 # ---------------------------------------------------------------------------
 # Check queries in DuckDB over the raw tables.
 
@@ -163,3 +204,23 @@ SELECT zone, zone_lat, zone_lng, n AS total_orders, CAST(l AS BIGINT) AS late_or
   CASE WHEN zone IS NOT NULL THEN 1 + (SELECT count(*) FROM r x WHERE x.zone IS NOT NULL
     AND x.late_rate > r.late_rate) END AS lateness_rank
 FROM r"""
+
+
+DELIVERY_PROMISE_BACKTEST_SQL = ORDERS_SQL + f"""
+, e AS (SELECT DISTINCT order_id, CAST(order_estimated_delivery_date[:10] AS DATE) AS due FROM shop_orders),
+r AS (SELECT DISTINCT o.order_id, s.seller_state, c.customer_state, late,
+        date_diff('day', order_purchase_timestamp, delivered_at) AS transit,
+        date_diff('day', order_purchase_timestamp, due) AS estimate,
+        order_purchase_timestamp >= TIMESTAMP '2023-07-01' AS later
+      FROM o JOIN e ON o.order_id = e.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+      JOIN order_items i ON o.order_id = i.order_id JOIN sellers s ON i.seller_id = s.seller_id),
+p AS (SELECT seller_state, customer_state, quantile_disc(transit, 0.95) AS promise
+      FROM r WHERE NOT later GROUP BY ALL),
+g AS (SELECT r.seller_state, r.customer_state, count(*) FILTER (NOT later) AS past, any_value(promise) AS promise,
+        count(*) FILTER (later) AS n, sum(estimate) FILTER (later) AS est, sum(late) FILTER (later) AS l,
+        count(*) FILTER (later AND transit > promise) AS b
+      FROM r LEFT JOIN p ON r.seller_state = p.seller_state AND r.customer_state = p.customer_state GROUP BY 1, 2)
+SELECT seller_state, customer_state, past AS past_orders, promise AS promise_days, n AS later_orders,
+  {sql_ratio_round2('est', 'n')} AS estimate_days, {sql_ratio_round2('l * 100', 'n')} AS estimate_late_rate,
+  CASE WHEN promise IS NOT NULL THEN {sql_ratio_round2('b * 100', 'n')} END AS promise_late_rate
+FROM g"""

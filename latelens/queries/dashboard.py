@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from latelens.plans import dashboard, payments, places
+from latelens.queries.orders import order_facts
 from latelens.session import job_dir
 from latelens.sources.raw import RawTables
 
@@ -57,3 +58,14 @@ def payment_reconciliation(spark: SparkSession, raw_dir: str, output: str | None
     stored.where(stored.result != payments.BALANCED).write.mode("overwrite").parquet(
         posixpath.join(root, "unbalanced"))
     return stored
+
+
+def line_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What was paid for each delivered order, split over its lines to the cent."""
+    r = RawTables(spark, raw_dir)
+    return payments.line_revenue(r.shop_orders, r.order_items, r.order_payments)
+
+
+def minimum_order_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The order value per state from which on freight stays within its limit."""
+    return payments.minimum_order_values(order_facts(spark, raw_dir))

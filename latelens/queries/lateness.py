@@ -1,10 +1,10 @@
-"""Causes of late deliveries, runnable over raw tables."""
+"""Causes and consequences of late deliveries, runnable over raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelens.plans import lateness
+from latelens.plans import lateness, reviews
 from latelens.queries.models import delivery_zone_clusters
 from latelens.sources.raw import RawTables
 
@@ -32,3 +32,15 @@ def seller_lateness_vs_expected(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late orders of each seller against what states and season let expect."""
     r = RawTables(spark, raw_dir)
     return lateness.seller_lateness_vs_expected(r.shop_orders, r.shop_customers, r.order_items)
+
+
+def delivery_promise_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery times that past orders kept on each lane, tested on later ones."""
+    r = RawTables(spark, raw_dir)
+    return lateness.delivery_promise_backtest(r.shop_orders, r.shop_customers, r.order_items, r.sellers)
+
+
+def late_review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Words that set reviews of late orders apart from others."""
+    r = RawTables(spark, raw_dir)
+    return reviews.late_review_words(r.shop_orders, r.order_reviews)

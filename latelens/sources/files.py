@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,11 +59,18 @@ def write_csv(df: DataFrame, path: str) -> int:
 READ_NULL_MARK = "\u0000"
 
 
+def cast_or_fail(text: Column, field: T.StructField) -> Column:
+    """``text`` as the type of ``field``; null stays null, and text of another form raises."""
+    misfit = F.raise_error(F.concat(F.lit(f"no {field.dataType.simpleString()} for {field.name}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), misfit.cast(field.dataType)))
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder as text and cast each column to ``schema`` by name.
 
-    Quoted line breaks are allowed (``multiLine``), so files are not split
-    inside a record. Text columns are taken as written: the text 'None' stays
+    A value that does not fit its type fails the job, whatever the session's
+    ANSI setting. Quoted line breaks are allowed (``multiLine``), so files are
+    not split inside a record. Text columns are taken as written: the text 'None' stays
     text and only empty unquoted fields are null.
     """
     raw = (spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARK)
@@ -75,6 +82,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if isinstance(field.dataType, T.TimestampNTZType):
             c = parse_time(c)
         elif not isinstance(field.dataType, T.StringType):
-            c = c.cast(field.dataType)
+            c = cast_or_fail(c, field)
         columns.append(c.alias(field.name))
     return raw.select(*columns)

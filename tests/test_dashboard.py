@@ -9,9 +9,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from latelens.plans import dashboard, lateness, models, payments, places
+from latelens.plans import dashboard, lateness, models, payments, places, reviews
 from latelens.plans.order_level import delivered_orders
 from latelens.queries import dashboard as queries
+from latelens.queries import profiles
 from latelens.queries.models import delivery_days_prediction
 from latelens.sources.raw import RAW_SCHEMAS, RawTables
 
@@ -237,6 +238,78 @@ def test_overdue_orders_and_where_they_are_stuck(spark):
     assert lateness.undelivered_orders(orders, customers, items, as_of="2022-01-12 00:00:00").count() == 1
 
 
+def test_revenue_of_lines_adds_up_to_the_payments(spark):
+    day = ("2022-01-01", "2022-01-05", "2022-01-10")
+    orders = table(spark, "shop_orders", *(order(o, *day) for o in ("thirds", "free", "bare", "unpaid")),
+                   order("open", "2022-01-01", None, "2022-01-10"))
+    items = table(spark, "order_items", *(line("thirds", i, price=1.0, freight=None) for i in (1, 2, 3, 3)),
+                  *(line("free", i, price=0.0, freight=0.0) for i in (1, 2)), line("unpaid"), line("open"))
+    paid = [("thirds", 1, 0.75), ("thirds", 2, 0.25), ("thirds", 2, 0.25), ("free", 1, 0.05), ("bare", 1, 7.0)]
+    payments_made = table(spark, "order_payments", *(
+        {"order_id": o, "payment_sequential": n, "payment_value": v} for o, n, v in paid))
+    found = as_dict(payments.line_revenue(orders, items, payments_made), "order_id", "order_item_id")
+    assert {k: v[2:] for k, v in found.items()} == {
+        ("thirds", 1): (1.0, 0.34), ("thirds", 2): (1.0, 0.33), ("thirds", 3): (1.0, 0.33),
+        ("free", 1): (0.0, 0.03), ("free", 2): (0.0, 0.02), ("bare", None): (None, 7.0), ("unpaid", 1): (1.5, None)}
+
+
+def test_smallest_order_value_that_carries_its_freight(spark):
+    facts = spark.createDataFrame(
+        [("SP", 10.0, 3.0), ("SP", 20.0, 3.5), ("SP", 20.0, 3.5), ("SP", 100.0, 10.0), ("SP", None, 1.0),
+         ("RJ", 10.0, 5.0), (None, 10.0, None)], "customer_state string, goods_value double, freight_total double")
+    # Freight is 20 of 150 in SP, which is within 15% for all of its orders.
+    assert as_dict(payments.minimum_order_values(facts), "customer_state") == {
+        ("SP",): (4, 13.33, 10.0, 0), ("RJ",): (1, 50.0, None, None), (None,): (1, 0.0, 10.0, 0)}
+    dearer = facts.where("customer_state = 'SP' AND goods_value < 100")
+    assert as_dict(payments.minimum_order_values(dearer), "customer_state") == {("SP",): (3, 20.0, None, None)}
+    with_large = dearer.unionByName(spark.createDataFrame([("SP", 50.0, 6.5)], facts.schema))
+    assert as_dict(payments.minimum_order_values(with_large), "customer_state") == {("SP",): (4, 16.5, 20.0, 1)}
+
+
+def test_promise_holds_for_95_percent_of_past_orders(spark):
+    def taking(days: int, order_id: str, bought: str = "2023-01-01") -> dict:
+        start = dt.date.fromisoformat(bought)
+        return order(order_id, bought, str(start + dt.timedelta(days)), str(start + dt.timedelta(10)))
+
+    orders = [taking(3 if i < 19 else 30, f"past{i}") for i in range(20)]
+    orders += [taking(days, f"later{days}", "2023-07-01") for days in (2, 4, 12)]
+    sellers = table(spark, "sellers", {"seller_id": "s", "seller_state": "SP"}, {"seller_id": "t", "seller_state": "RJ"})
+    items = table(spark, "order_items", *(line(o["order_id"], n) for o in orders for n in (1, 2)), line("later4", 3, seller="t"))
+    customers = table(spark, "shop_customers", {"customer_id": "c", "customer_state": "BA"})
+    lanes = as_dict(lateness.delivery_promise_backtest(table(spark, "shop_orders", *orders), customers, items, sellers),
+                    "seller_state")
+    # One of three later orders missed its estimate, two the promise of three days.
+    assert lanes == {("SP",): ("BA", 20, 3, 3, 10.0, 33.33, 66.67), ("RJ",): ("BA", 0, None, 1, 10.0, 0.0, None)}
+
+
+def test_words_of_late_reviews(spark):
+    orders = table(spark, "shop_orders", order("late", "2022-01-01", "2022-01-20", "2022-01-10"),
+                   order("fine", "2022-01-01", "2022-01-05", "2022-01-10"))
+    written = [("a", "late", "Não chegou!", "nao CHEGOU 2x"), ("a", "late", "Não chegou!", "nao CHEGOU 2x"),
+               ("b", "late", None, "chegou"), ("c", "fine", "ok", None), ("d", "fine", None, "chegou"), ("e", "fine", None, "10/10")]
+    given = table(spark, "order_reviews", *({"review_id": r, "order_id": o, "review_comment_title": t,
+                                             "review_comment_message": m} for r, o, t, m in written))
+    found = as_dict(reviews.late_review_words(orders, given), "word")
+    assert {word: v[:4] for (word,), v in found.items()} == {
+        "nao": (1, 0, 50.0, 0.0), "x": (1, 0, 50.0, 0.0), "chegou": (2, 1, 100.0, 50.0), "ok": (0, 1, 0.0, 50.0)}
+    assert found["nao",][4] == round(2 * (math.log(2) + math.log(2 / 3) + 2 * math.log(4 / 3)), 2)
+
+
+def test_rows_with_broken_references_are_written(spark, tmp_out):
+    raw = os.path.join(tmp_out, "raw")
+    rows = {"shop_orders": [order("x", "2022-01-01", None, "2022-01-10", customer="known")],
+            "shop_customers": [{"customer_id": "known", "customer_zip_code_prefix": 1}],
+            "order_items": [line("x"), line("gone"), line("gone"), line("lost", product=None)]}
+    for name in RAW_SCHEMAS:
+        table(spark, name, *rows.get(name, [])).write.parquet(f"{raw}/{name}.parquet")
+    found = as_dict(profiles.broken_references(spark, raw, tmp_out), "source_table", "source_column")
+    assert len(found) == 9 and found["shop_orders", "customer_id"] == ("shop_customers", 1, 0, 0, 0)
+    assert found["order_items", "order_id"] == ("shop_orders", 4, 0, 3, 2)
+    assert found["order_items", "product_id"] == ("products", 4, 1, 3, 1)
+    assert found["sellers", "seller_zip_code_prefix"] == ("geolocation", 0, 0, 0, 0)
+    assert spark.read.parquet(os.path.join(tmp_out, "order_items.order_id")).count() == 3
+
+
 def test_predicted_days_beat_the_median(spark, mid_dir):
     days = delivered_orders(RawTables(spark, mid_dir).shop_orders).toPandas()
     days["took"] = (days.order_delivered_customer_date - days.order_purchase_timestamp).dt.total_seconds() / 86400

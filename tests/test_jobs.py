@@ -47,6 +47,20 @@ def test_csv_keeps_awkward_text(spark, tmp_out):
     assert bag(read_csv_typed(spark, path, df.schema)) == bag(df)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_csv_values_of_another_type_fail(spark, tmp_out, ansi):
+    write_csv(spark.createDataFrame([("a", "1"), ("b", None), ("c", "1.5")], "k string, n string"), tmp_out)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        numbers = read_csv_typed(spark, tmp_out, spark.createDataFrame([], "k string, n double").schema)
+        assert sorted(rows_of_spark(numbers)) == [("a", 1.0), ("b", None), ("c", 1.5)]
+        with pytest.raises(Exception, match="no bigint for n: 1.5"):
+            read_csv_typed(spark, tmp_out, spark.createDataFrame([], "n long").schema).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_scorecard_export_replaces_content(spark, mid_dir, tmp_out):
     out = os.path.join(tmp_out, "report")
     first = bag(jobs.scorecard_export(spark, mid_dir, output=out))
