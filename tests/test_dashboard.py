@@ -13,9 +13,12 @@ from latelens.plans import dashboard, lateness, models, payments, places, review
 from latelens.plans.order_level import delivered_orders
 from latelens.queries import dashboard as queries
 from latelens.queries import profiles
-from latelens.queries.models import delivery_days_prediction
+from latelens.queries.models import delivery_days_prediction, delivery_zone_clusters
 from latelens.sources.raw import RAW_SCHEMAS, RawTables
 
+from .compare import assert_same_bag
+from .conftest import duck
+
 
 def table(spark, name: str, *rows: dict):
     """Rows of a raw table; columns that are not given are null."""
@@ -219,6 +222,14 @@ def test_zones_rank_from_the_worst_late_rate(spark):
     assert found[None,][:2] == (None, None) and found[2,][:2] == (2.0, 1.0)
 
 
+def test_zone_performance_matches_its_sql(spark, small_dir):
+    zones = delivery_zone_clusters(spark, small_dir)
+    r, con = RawTables(spark, small_dir), duck(small_dir)
+    con.register("zones", zones.toPandas())
+    assert_same_bag(lateness.delivery_zone_performance(r.shop_orders, r.shop_customers, zones), con,
+                    lateness.zone_performance_sql("zones"), digits=6)
+
+
 def test_overdue_orders_and_where_they_are_stuck(spark):
     def open_order(order_id: str, due: str, status: str = "shipped", **times) -> dict:
         return order(order_id, "2022-01-01", None, due, status=status) | times
