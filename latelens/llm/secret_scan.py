@@ -52,13 +52,27 @@ WINDOW = 20
 _MARK, _OTHER = "\u0001", "\u0002"
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value``, evaluated once however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), lambda v: body(v)), 1)
+
+
+#: Matches are listed and compared in blocks of this many, so that work grows with their number.
+BLOCK = 128
+
+
+def _block_starts(size: Column, block: int) -> Column:
+    """The places, from 1, at which blocks of ``block`` elements begin."""
+    return F.when(size > 0, F.sequence(F.lit(1), size, F.lit(block))).otherwise(F.expr("cast(array() as array<int>)"))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches, leftmost first and without overlap, as (start, end, value) in code points.
 
     Each match is put between marks; lengths of the parts then add up to
     positions. The text must be free of the mark.
     """
-    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    spans = "array<struct<start: int, end: int, value: string>>"
 
     def add(acc: Column, part: Column) -> Column:
         end = acc["at"] + F.length(part)
@@ -67,10 +81,35 @@ def _matches(text: Column, pattern: str) -> Column:
                         F.when(acc["inside"], F.concat(acc["found"], F.array(found)))
                         .otherwise(acc["found"]).alias("found"))
 
-    none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda acc: acc["found"])
-                  ).otherwise(none)
+    def listed(parts: Column) -> Column:
+        def add_block(acc: Column, first: Column) -> Column:
+            # Every second part is a match, so each block begins outside of one.
+            start = F.struct(acc["at"].alias("at"), F.lit(False).alias("inside"),
+                             F.expr(f"cast(array() as {spans})").alias("found"))
+            block = F.aggregate(F.slice(parts, first, 2 * BLOCK), start, add)
+            return _let(block, lambda done: F.struct(
+                done["at"].alias("at"), F.concat(acc["blocks"], F.array(done["found"])).alias("blocks")))
+
+        none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{spans}>)").alias("blocks"))
+        return F.aggregate(_block_starts(F.size(parts), 2 * BLOCK), none, add_block,
+                           lambda acc: F.flatten(acc["blocks"]))
+
+    marked = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    return F.when(text.rlike(pattern), _let(marked, listed)).otherwise(F.expr(f"cast(array() as {spans})"))
+
+
+def _blocks(spans: Column) -> Column:
+    """Spans in blocks with the range that each block lies in."""
+    def block(first: Column) -> Column:
+        return _let(F.slice(spans, first, BLOCK), lambda own: F.struct(
+            F.array_min(F.transform(own, lambda s: s["start"])).alias("start"),
+            F.array_max(F.transform(own, lambda s: s["end"])).alias("end"), own.alias("spans")))
+
+    return F.transform(_block_starts(F.size(spans), BLOCK), block)
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
 def _term(count: Column) -> Column:
@@ -79,8 +118,10 @@ def _term(count: Column) -> Column:
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of ``window`` consecutive characters."""
-    chars = F.split(value, "")
+    return _let(F.split(value, ""), lambda chars: _highest_entropy(chars, window))
+
 
+def _highest_entropy(chars: Column, window: int) -> Column:
     def step(acc: Column, i: Column) -> Column:
         # The last ``window`` characters before the one at position i.
         held = F.slice(chars, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
@@ -135,8 +176,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                                   _spans(_matches(F.col("text"), HEX), "hex", 2)))
     found = docs.select(F.col(key).alias("key"), plain.alias("text")).select(
         "key", known.alias("known"), _matches(F.col("text"), CANDIDATE).alias("candidates"))
-    fresh = F.filter("candidates", lambda m: ~F.exists(
-        "known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+    # Most blocks of known spans lie elsewhere, so a candidate is compared with few spans.
+    fresh = _let(_blocks(F.col("known")), lambda blocks: F.filter("candidates", lambda m: ~F.exists(
+        blocks, lambda b: F.when(_overlap(b, m), F.exists(b["spans"], lambda k: _overlap(k, m))).otherwise(False))))
     random = F.filter(fresh, lambda m: _looks_random(m["value"]))
     return found.select(F.col("key").alias(key), "known", _spans(random, "random", 3).alias("random"))
 
