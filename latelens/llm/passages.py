@@ -7,14 +7,14 @@ windows are removed.
 Every window belongs to the shard named by the smallest hash among its short
 word sequences, so equal windows always meet, and neighbouring windows mostly
 share a shard and travel as one segment. Segments that occur in one document
-only are dropped by their hashes. Where different segments of several
-documents share a shard, a suffix automaton of the shard's earlier segments is
-built in the order of the documents; each segment streams through it, and its
-matching statistics tell which windows occurred before. The words themselves
-are compared there. Each shard is worked on where its segments are, so no
-automaton has to be sent to every task. The edges of a frequent passage differ
-from document to document but share a shard; a shard that may outgrow an
-automaton is split by the hashes of its windows, which need no automaton.
+only are dropped by their hashes, and equal segments count once. Those left
+are cut down to the windows that several of them share. Each such window goes
+once, from its first document, into the reference text of the shard, so a
+passage is held once however many documents repeat it. Suffix automata of the
+reference texts are then sent to the segments of their shard; the segments
+stream through, and the matching statistics tell which windows occurred
+before. Long reference texts are spread over several automata and shards with
+many segments over several tasks.
 """
 
 from __future__ import annotations
@@ -30,36 +30,38 @@ from latelens.session import materialize
 #: Words in the sequences whose hashes name a shard.
 SHARD_WORDS = 8
 
-#: Shards with more words in their segments are split, so that automata stay small.
-LARGEST_SHARD = 100_000
+#: Words of reference text in one automaton, and segments that stream through it in one task.
+AUTOMATON_WORDS = 50_000
+STREAMED = 2_000
 
 _ODD = 0xD6E8FEB86659FD93
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
 
 
 class SuffixAutomaton:
-    """All substrings of the sequences added so far."""
+    """All substrings of the sequences added so far, each with the owner of one sequence that holds it."""
 
     def __init__(self):
         self.next: list[dict] = [{}]
-        self.link, self.length = [-1], [0]
+        self.link, self.length, self.owner = [-1], [0], [None]
 
-    def _state(self, length: int, following: dict, link: int) -> int:
+    def _state(self, length: int, following: dict, link: int, owner) -> int:
         self.next.append(following)
         self.length.append(length)
         self.link.append(link)
+        self.owner.append(owner)
         return len(self.length) - 1
 
     def _split(self, at: int, symbol: int, target: int) -> int:
         """A copy of ``target`` for the shorter strings that end in ``at`` and ``symbol``."""
-        copy = self._state(self.length[at] + 1, dict(self.next[target]), self.link[target])
+        copy = self._state(self.length[at] + 1, dict(self.next[target]), self.link[target], self.owner[target])
         self.link[target] = copy
         while at >= 0 and self.next[at].get(symbol) == target:
             self.next[at][symbol] = copy
             at = self.link[at]
         return copy
 
-    def add(self, sequence: list[int]) -> None:
+    def add(self, sequence: list[int], owner=None) -> None:
         last = 0
         for symbol in sequence:
             known = self.next[last].get(symbol)
@@ -67,7 +69,7 @@ class SuffixAutomaton:
                 last = (known if self.length[known] == self.length[last] + 1
                         else self._split(last, symbol, known))
                 continue
-            new, at = self._state(self.length[last] + 1, {}, 0), last
+            new, at = self._state(self.length[last] + 1, {}, 0, owner), last
             while at >= 0 and symbol not in self.next[at]:
                 self.next[at][symbol] = new
                 at = self.link[at]
@@ -77,17 +79,18 @@ class SuffixAutomaton:
                                   else self._split(at, symbol, target))
             last = new
 
-    def matches(self, sequence: list[int]) -> np.ndarray:
-        """For every position, the length of the longest known string that ends there."""
-        out, at, length = np.zeros(len(sequence), np.int64), 0, 0
+    def matches(self, sequence: list[int]) -> tuple[np.ndarray, list]:
+        """For every position, the length of the longest known string that ends there, and its owner."""
+        lengths, owners, at, length = np.zeros(len(sequence), np.int64), [], 0, 0
         for i, symbol in enumerate(sequence):
             while at and symbol not in self.next[at]:
                 at = self.link[at]
                 length = self.length[at]
             following = self.next[at].get(symbol)
             at, length = (0, 0) if following is None else (following, length + 1)
-            out[i] = length
-        return out
+            lengths[i] = length
+            owners.append(self.owner[at])
+        return lengths, owners
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -141,109 +144,152 @@ def _find_segments(window: int):
 
 
 def _cut_segments(window: int):
-    """Word hashes of the wanted segments of every text, or of each window where a shard is split.
-
-    Rows with the same ``part`` are to be compared. A window is one number
-    there; its part is a second, independent hash.
-    """
+    """The word hashes of the wanted segments of every text."""
 
     def cut(batches):
         for batch in batches:
             wanted, at = batch.column(2), 0
             for part in by_bytes(batch.column(1)):
                 words = Words(part)
-                rows: dict[str, list] = {c: [] for c in ("key", "part", "shard", "segment", "start", "words")}
+                rows: dict[str, list] = {c: [] for c in ("key", "shard", "segment", "words")}
                 for i in range(len(part)):
                     for place in wanted[at + i].as_py():
                         first = words.first[i] + place["start"]
-                        own = words.hashes[first:first + place["n"] + window - 1]
-                        if place["split"]:
-                            parts = window_hashes(own, window).view(np.int64).tolist()
-                            held = [h.tobytes() for h in window_hashes(mix(own), window)]
-                        else:
-                            parts, held = [place["shard"]], [own.tobytes()]
-                        rows["key"] += [at + i] * len(parts)
-                        rows["part"] += parts
-                        rows["shard"] += [place["shard"]] * len(parts)
-                        rows["segment"] += [place["segment"]] * len(parts)
-                        rows["start"] += range(len(parts))
-                        rows["words"] += held
+                        rows["key"].append(at + i)
+                        rows["shard"].append(place["shard"])
+                        rows["segment"].append(place["segment"])
+                        rows["words"].append(words.hashes[first:first + place["n"] + window - 1].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows["key"], pa.int64())),
-                     *(pa.array(rows[c], pa.int64()) for c in ("part", "shard", "segment", "start")),
+                     pa.array(rows["shard"], pa.int64()), pa.array(rows["segment"], pa.int64()),
                      pa.array(rows["words"], pa.binary())], names=list(rows))
                 at += len(part)
 
     return cut
 
 
+def _windows(window: int):
+    """One row per window of every segment, with the hash of its words."""
+
+    def find(batches):
+        for batch in batches:
+            raw = batch.column(3).to_pylist()
+            if not raw:
+                continue
+            count = np.array([len(r) // 8 - window + 1 for r in raw])
+            first = np.concatenate([[0], np.cumsum(count + window - 1)[:-1]])
+            start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            hashes = window_hashes(np.frombuffer(b"".join(raw), np.uint64), window)
+            where = pa.array(np.repeat(np.arange(len(raw)), count))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(where) for c in range(3)), pa.array(start.astype(np.int32)),
+                 pa.array(hashes[np.repeat(first, count) + start].view(np.int64))],
+                names=["key", "shard", "segment", "start", "hash"])
+
+    return find
+
+
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     """(first, count) of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
     return [(int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _match_shards(window: int):
-    """Which windows of each segment occur in segments of smaller keys; rows come in order."""
+def _match_segments(window: int):
+    """Which windows of each segment an earlier document has.
+
+    Rows of one ``shard``, ``part`` and ``lane`` come together, reference texts
+    (with the windows to take from them) before the segments that stream through.
+    """
 
     def match(batches):
-        part = owner = automaton = None
-        windows: dict = {}
-        waiting: list[list[int]] = []
+        group = automaton = None
         for batch in batches:
             rows: dict[str, list] = {"shard": [], "segment": [], "start": [], "n": []}
-            for key, name, shard, segment, start, raw in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != part:
-                    part, owner, automaton, waiting, windows = name, key, SuffixAutomaton(), [], {}
-                if len(raw) == 8:  # a window of a split shard
-                    if windows.setdefault(raw, key) != key:
-                        for column, value in zip(rows.values(), (shard, segment, start, 1)):
-                            column.append(value)
-                    continue
-                if key != owner:
-                    for sequence in waiting:
-                        automaton.add(sequence)
-                    owner, waiting = key, []
+            for shard, part, lane, taken, key, segment, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                if (shard, part, lane) != group:
+                    group, automaton = (shard, part, lane), SuffixAutomaton()
                 words = np.frombuffer(raw, np.uint64).tolist()
-                known = automaton.matches(words)[window - 1:] >= window
-                for first, count in _runs(known):
-                    rows["shard"].append(shard)
-                    rows["segment"].append(segment)
-                    rows["start"].append(first)
-                    rows["n"].append(count)
-                waiting += [words[a:a + n + window - 1] for a, n in _runs(~known)]
+                if taken is not None:
+                    flags = np.zeros(len(words), bool)
+                    flags[taken] = True
+                    for first, count in _runs(flags):
+                        automaton.add(words[first:first + count + window - 1], key)
+                    continue
+                lengths, owners = automaton.matches(words)
+                # A window stands in the reference text once, under the first document that has it.
+                earlier = np.array([n >= window and owner != key for n, owner in zip(lengths, owners)])
+                for first, count in _runs(earlier[window - 1:]):
+                    for column, value in zip(rows.values(), (shard, segment, first, count)):
+                        column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in rows.values()],
                                              names=list(rows))
 
     return match
 
 
+def _earlier_windows(sequences: DataFrame, window: int) -> DataFrame:
+    """Runs (shard, segment, start, n) of windows that a segment with a smaller key has too.
+
+    ``sequences`` holds distinct segments: key, shard, segment and the hashes of its words.
+    A repeated row may bring its segments again, which changes nothing.
+    """
+    kind = sequences.schema["key"].dataType.simpleString()
+    shared = (sequences.mapInArrow(
+        _windows(window), f"key {kind}, shard bigint, segment bigint, start int, hash bigint")
+        .groupBy("shard", "hash").agg(F.min(F.struct("key", "segment", "start")).alias("first"),
+                                      F.max("key").alias("last"))
+        .where("first.key < last"))
+    taken = materialize(shared.groupBy("shard", F.col("first.segment").alias("segment")).agg(
+        F.collect_list("first.start").alias("taken")), "references")
+    # The windows of a run share their words, so this is the most that the text can have.
+    parts = taken.groupBy("shard").agg(
+        F.ceil(F.sum(F.size("taken") + window - 1) / AUTOMATON_WORDS).cast("int").alias("parts"))
+    lanes = sequences.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / STREAMED).cast("int").alias("lanes"))
+    sizes = parts.join(lanes, "shard")
+
+    def numbers(upto: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(upto) - 1))
+
+    def own(upto: str) -> Column:
+        return F.pmod("segment", F.col(upto)).cast("int")
+
+    references = (sequences.join(taken, ["shard", "segment"]).join(sizes, "shard")
+                  .select("shard", own("parts").alias("part"), numbers("lanes").alias("lane"), "taken", "key",
+                          "segment", "words"))
+    streamed = (sequences.join(sizes, "shard")
+                .select("shard", numbers("parts").alias("part"), own("lanes").alias("lane"),
+                        F.lit(None).cast("array<int>").alias("taken"), "key", "segment", "words"))
+    group = ["shard", "part", "lane"]
+    return (references.unionByName(streamed).repartition(*group)
+            .sortWithinPartitions(*group, F.col("taken").isNull())
+            .mapInArrow(_match_segments(window), "shard bigint, segment bigint, start bigint, n bigint"))
+
+
 def covered_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     """Covered windows of ``docs`` (key, row, text) as ``ranges`` of (start, n) per key and row.
 
     ``row`` tells apart texts with the same key, none of which covers another.
     """
     kind = docs.schema["key"].dataType.simpleString()
-    place = "shard bigint, segment bigint, start bigint, n bigint"
-    segments = docs.mapInArrow(_find_segments(window), f"key {kind}, row bigint, {place}")
+    segments = docs.mapInArrow(
+        _find_segments(window),
+        f"key {kind}, row bigint, shard bigint, segment bigint, start bigint, n bigint")
     shared = (segments.groupBy("shard").agg(F.min("key").alias("low"), F.max("key").alias("high"),
-                                            (F.min("segment") != F.max("segment")).alias("varied"),
-                                            (F.sum(F.col("n") + window - 1) > LARGEST_SHARD).alias("split"))
-              .where("low != high").select("shard", "varied", "split"))
+                                            (F.min("segment") != F.max("segment")).alias("varied"))
+              .where("low != high").select("shard", "varied"))
     found = materialize(segments.join(shared, "shard"), "segments")
     owners = found.groupBy("shard", "segment").agg(
-        F.min(F.struct("key", "row", "start", "n")).alias("first"),
-        F.bool_or("varied").alias("varied"), F.bool_or("split").alias("split"))
-    wanted = (owners.where("varied").select("first.*", "shard", "segment", "split")
+        F.min(F.struct("key", "row", "start", "n")).alias("first"), F.bool_or("varied").alias("varied"))
+    wanted = (owners.where("varied").select("first.*", "shard", "segment")
               .groupBy(F.col("key").alias("of"), F.col("row").alias("of_row"))
-              .agg(F.collect_list(F.struct("shard", "segment", "start", "n", "split")).alias("wanted")))
-    sequences = (docs.join(wanted, (F.col("key") == F.col("of")) & (F.col("row") == F.col("of_row")))
-                 .select("key", "text", "wanted")
-                 .mapInArrow(_cut_segments(window),
-                             f"key {kind}, part bigint, shard bigint, segment bigint, start bigint, words binary"))
-    matched = (sequences.repartition("part").sortWithinPartitions("part", "key", "segment")
-               .mapInArrow(_match_shards(window), place)
-               .groupBy("shard", "segment")
+              .agg(F.collect_list(F.struct("shard", "segment", "start", "n")).alias("wanted")))
+    sequences = materialize(
+        docs.join(wanted, (F.col("key") == F.col("of")) & (F.col("row") == F.col("of_row")))
+        .select("key", "text", "wanted")
+        .mapInArrow(_cut_segments(window), f"key {kind}, shard bigint, segment bigint, words binary"),
+        "sequences")
+    matched = (_earlier_windows(sequences, window).groupBy("shard", "segment")
                .agg(F.collect_list(F.struct("start", "n")).alias("earlier")))
     first = owners.select("shard", "segment", F.col("first.key").alias("owner"))
     ranges = (found.join(first, ["shard", "segment"]).join(matched, ["shard", "segment"], "left")
