@@ -17,6 +17,11 @@ similar enough to link. The members of a family are compared with one of them,
 its hub, and from then on by what they have more or less than the hub: two
 members that both differ from it can only be similar if they differ in the same
 way. So the members are joined on the rarest of these differences.
+
+Whole sets are large, so pairs are first judged by short sketches: the parity of
+the number of n-grams in each of some buckets. Every bucket whose parity differs
+holds an n-gram that only one set has. Pairs with too many of these cannot be
+similar, and their sets stay where they are.
 """
 
 from __future__ import annotations
@@ -49,6 +54,12 @@ PARTNER_ROUNDS = 1
 #: N-grams that at least so many prefixes hold make families. Any number gives the same results.
 CROWD = 8
 
+#: Similarity in per cent from which on a set belongs to the family of its hub.
+FAMILY_PERCENT = 50
+
+#: 64-bit words of a set's sketch. Any number gives the same results.
+SKETCH_WORDS = 16
+
 #: Bits of the filter that spares most other texts the way to their sets.
 _FILTER_BITS = 1 << 23
 
@@ -84,16 +95,26 @@ def _set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For every set, whether the n-grams in each bucket are odd in number, as bits."""
+    bucket = (grams >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS)
+    word = np.repeat(np.arange(len(first) - 1) * SKETCH_WORDS, np.diff(first)) + (bucket >> np.uint64(6)).astype(np.int64)
+    bits = np.zeros((len(first) - 1) * SKETCH_WORDS, np.uint64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (bucket & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * SKETCH_WORDS, pa.int32()),
+                                    pa.array(bits.view(np.int64)))
+
+
 def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams % np.uint64(COUNTERS)).astype(np.int64)
 
 
 def _summarise(words: int):
-    """Size and id of every text's set, and each task's n-gram counts by block of counters."""
+    """Size, id and sketch of every text's set, and each task's n-gram counts by block of counters."""
 
     def run(batches):
         counts = np.zeros(COUNTERS, np.int64)
-        names = ["key", "row", "n", "id", "block", "counts"]
+        names = ["key", "row", "n", "id", "sketch", "block", "counts"]
         kind = None
         for batch in batches:
             kind, at = batch.column(0).type, 0
@@ -104,13 +125,13 @@ def _summarise(words: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
                      pa.array(sizes, pa.int64()), pa.array(_set_ids(grams, first), mask=sizes == 0),
-                     none.cast(pa.int32()), none.cast(pa.binary())], names=names)
+                     _sketches(grams, first), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
                 at += len(part)
         if kind is not None:
             blocks = np.minimum(counts, 65_535).astype("<u2").reshape(_BLOCKS, -1)
             none = pa.nulls(_BLOCKS)
             yield pa.RecordBatch.from_arrays(
-                [none.cast(kind), *[none.cast(pa.int64())] * 3, pa.array(range(_BLOCKS), pa.int32()),
+                [none.cast(kind), *[none.cast(pa.int64())] * 3, none.cast(pa.list_(pa.int64())), pa.array(range(_BLOCKS), pa.int32()),
                  pa.array([b.tobytes() for b in blocks], pa.binary())], names=names)
 
     return run
@@ -206,6 +227,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_close_enough(apart, F.size("left") + F.size("right"), percent)).select("u", "v"))
 
 
+def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (u, v) that may be similar by the sizes and sketches of their sets."""
+    named = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
+    # Equal sets have equal sketches; copies are combined before they move.
+    own = materialize(sketches.join(named, "id", "left_semi").groupBy("id").agg(
+        F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sketches")
+    left = own.select(F.col("id").alias("u"), F.struct("n", "sketch").alias("a"))
+    right = own.select(F.col("id").alias("v"), F.struct("n", "sketch").alias("b"))
+    odd = F.aggregate(F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                      F.lit(0), lambda total, bits: total + bits)
+    apart = F.greatest(odd.cast("bigint"), F.abs(F.col("a.n") - F.col("b.n")))
+    return materialize(pairs.join(left, "u").join(right, "v")
+                       .where(_close_enough(apart, F.col("a.n") + F.col("b.n"), percent)).select("u", "v"), "promising")
+
+
 def _hubs(met: DataFrame) -> DataFrame:
     """Sets with n-grams that many prefixes hold, each with the ``hub`` that it meets most.
 
@@ -228,8 +264,7 @@ def _close_enough(apart: Column, sizes: Column, percent: int) -> Column:
 
 def _families(hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The sets near their hub: ``id``, ``hub``, both sizes and the n-grams that only one has."""
-    least = min(percent, 50)
-
+    least = min(percent, FAMILY_PERCENT)
     own = sets.select("id", F.col("grams").alias("own"))
     # Few sets are hubs: only those go to the members.
     other = sets.join(hubs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").select(
@@ -288,11 +323,14 @@ def _partners(placed: DataFrame, turn: int) -> DataFrame:
     """
     group = F.col("component") if "component" in placed.columns else F.col("id")
     entry = F.struct("id", "shared", group.alias("component"))
-    sides = []
-    for order in (2 * turn, 2 * turn + 1):
+
+    def before(order: int) -> Column:
         window = Window.partitionBy("gram").orderBy(F.xxhash64("id", F.lit(order)), "id")
-        sides.append(placed.select(entry.alias("a"), F.lag(entry).over(window).alias("b"), F.lit(order).alias("order")))
-    return (sides[0].unionByName(sides[1]).where("a.component != b.component")
+        return F.struct(F.lag(entry).over(window).alias("b"), F.lit(order).alias("order"))
+
+    # Both orders sort the same partitions, so the entries move once.
+    return (placed.repartition("gram").select(entry.alias("a"), before(2 * turn).alias("x"), before(2 * turn + 1).alias("y"))
+            .select("a", F.inline(F.array("x", "y"))).where("a.component != b.component")
             .groupBy(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"), "order")
             .agg(F.count(F.lit(1)).alias("times"), F.min(F.least("a.shared", "b.shared")).alias("needed"))
             .where("times >= needed").select("u", "v").distinct())
@@ -346,9 +384,10 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str
     rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("row"),
                        docs[text].alias("text"))
     summary = materialize(rows.mapInArrow(
-        _summarise(words), f"key {kind}, row bigint, n bigint, id bigint, block int, counts binary"),
+        _summarise(words), f"key {kind}, row bigint, n bigint, id bigint, sketch array<bigint>, block int, counts binary"),
         "sets")
     members = summary.where("block is null").select("key", "row", "n", "id")
+    sketches = summary.where("id is not null").select("id", "n", "sketch")
     # One number per counter, a fixed amount however many documents there are.
     blocks = (summary.where("block is not null").select("block", "counts").repartition("block")
               .mapInArrow(_add_counts, "block int, counts binary").collect())
@@ -370,7 +409,8 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str
 
     hubs = materialize(_hubs(met), "hubs")
     done = hubs.where("id != hub").select(F.least("id", "hub").alias("u"), F.greatest("id", "hub").alias("v"))
-    families = materialize(_families(hubs, _sets_of(done, members, rows, words), percent), "families")
+    near = _promising(done, sketches, min(percent, FAMILY_PERCENT))
+    families = materialize(_families(hubs, _sets_of(near, members, rows, words), percent), "families")
     links = families.where(_close_enough(F.size("apart"), F.col("n") + F.col("hub_n"), percent)).select(
         F.col("id").alias("u"), F.col("hub").alias("v"))
     groups = components(links)
@@ -378,7 +418,8 @@ def similar_groups(docs: DataFrame, words: int = 3, percent: int = 90, key: str
     def verified(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The pairs that have not been verified yet, and the similar ones of them."""
         fresh = materialize(pairs.join(done, ["u", "v"], "left_anti"), "pairs")
-        return fresh, materialize(_similar(fresh, _sets_of(fresh, members, rows, words), percent), "links")
+        near = _promising(fresh, sketches, percent)
+        return fresh, materialize(_similar(near, _sets_of(near, members, rows, words), percent), "links")
 
     for turn in range(PARTNER_ROUNDS):
         tried, found = verified(_partners(_open(met, groups), turn))
