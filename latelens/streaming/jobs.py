streaming_master_build: join the first whole batch without picking its lines

Symptom: The first run over an order table read orders more than once and shuffled the ids of all orders twice, only to keep nearly every line and payment.
Evidence: Over 331,320 orders, 1,994,986 rows read, 323 MB shuffled, 12 exchanges, 7 sort-merge joins and 509 CPU seconds a GB; the event log shows 414,152 order rows scanned, as three joins filled the batch's cache at the same time.
Fix: A first batch that is the whole order table joins lines and payments as they are and isn't cached. Other batches still pick the lines and payments of their orders, and fill the cache once before the joins read it.
Effect: at 1 GB of input CPU 840 -> 628 s, shuffle 3.06 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.42 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 256 -> 180 MB; at 6 GB of input CPU 2486 -> 2007 s, shuffle 20.28 -> 16.20 GB, spill 0.21 -> 0.00 GB, read 23.22 -> 8.63 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 735 -> 573 s, shuffle 2.96 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.38 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 256 -> 222 MB.

@@ -43,7 +43,9 @@ def streaming_master_build(spark: SparkSession, raw_dir: str, source_dir: str |
     only on that row and the static tables - so nothing waits for late data
     and nothing is dropped.
 
-    A micro-batch reads only the lines and payments of its own orders and
+    The first batch over ``raw_dir`` itself, taken without a file limit, is the
+    whole order table and joins the static tables as they are. Any other
+    micro-batch first picks the lines and payments of its own orders. Each
     writes to a folder of its own, which a replay after a stop replaces; so a
     restart neither loses nor doubles rows, and a run without new orders
     writes nothing.
@@ -51,16 +53,24 @@ def streaming_master_build(spark: SparkSession, raw_dir: str, source_dir: str |
     source = source_dir or raw_dir
     checkpoint, table = _dirs(spark, "streaming_master", source, state_dir)
     static = RawTables(spark, raw_dir)
+    whole_first = source == raw_dir and not max_files_per_trigger
+
+    def write(orders: DataFrame, items: DataFrame, payments: DataFrame, batch_id: int) -> None:
+        master = build_master(orders, static.shop_customers, items, payments, static.products,
+                              static.sellers, static.category_translation)
+        master.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if whole_first and batch_id == 0:
+            write(batch, static.order_items, static.order_payments, batch_id)
+            return
         batch = batch.persist()
         try:
+            # Fills the cache; the three readers below would else each read the source.
+            batch.count()
             ids = batch.select("order_id").distinct()
-            master = build_master(
-                batch, static.shop_customers, static.order_items.join(ids, "order_id", "left_semi"),
-                static.order_payments.join(ids, "order_id", "left_semi"), static.products,
-                static.sellers, static.category_translation)
-            master.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
+            write(batch, static.order_items.join(ids, "order_id", "left_semi"),
+                  static.order_payments.join(ids, "order_id", "left_semi"), batch_id)
         finally:
             batch.unpersist()
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from latelens.plans.master import build_master
 from latelens.plans.order_level import delivered_orders
 from latelens.queries import delivery
-from latelens.sources.raw import read_raw
+from latelens.sources.raw import RAW_SCHEMAS, read_raw, table_path
 from latelens.streaming import jobs as sj
 
 from .compare import rows_of_spark
@@ -55,6 +57,39 @@ def test_master_stream_restarts_without_loss_or_doubles(spark, small_dir, tmp_ou
     assert Counter(rows_of_spark(result)) == want == Counter(rows_of_spark(again))
 
 
+def test_master_stream_picks_lines_only_for_part_of_the_orders(spark, small_dir, tmp_out, monkeypatch):
+    for table in RAW_SCHEMAS:
+        if table != "shop_orders":
+            os.symlink(table_path(small_dir, table), table_path(tmp_out, table))
+    # Made up for the test: an order that comes twice, one without lines, one never delivered.
+    orders = read_raw(spark, small_dir, "shop_orders")
+    delivered = orders.where("order_status = 'delivered' and order_delivered_customer_date is not null")
+    odd = (delivered.limit(1).unionByName(delivered.limit(1).withColumn("order_id", F.lit("no lines")))
+           .unionByName(delivered.limit(1).withColumn("order_delivered_customer_date", F.lit(None).cast("string"))))
+    orders.unionByName(odd).write.parquet(table_path(tmp_out, "shop_orders"))
+    plans = []
+
+    def build(*tables):
+        plans.append([df._jdf.queryExecution().optimizedPlan().toString() for df in tables[:4]])
+        return build_master(*tables)
+
+    monkeypatch.setattr(sj, "build_master", build)
+
+    def stream():
+        found = sj.streaming_master_build(spark, tmp_out, state_dir=os.path.join(tmp_out, "state"))
+        assert Counter(rows_of_spark(found)) == Counter(rows_of_spark(delivery.orders_master(spark, tmp_out)))
+
+    stream()
+    # Nothing is joined or kept beforehand, so the only scan of the orders is the master's own.
+    assert not re.search("Join|InMemoryRelation", "".join(plans.pop()))
+    delivered.limit(3).withColumn("order_status", F.lit("delivered")).write.mode("append").parquet(
+        table_path(tmp_out, "shop_orders"))
+    stream()
+    batch, _, items, payments = plans.pop()
+    assert "InMemoryRelation" in batch and "LeftSemi" in items and "LeftSemi" in payments
+    assert not plans
+
+
 def test_counting_streams_match_batch_after_restarts(spark, small_dir, tmp_out):
     staged = _split(spark, small_dir, "shop_orders", os.path.join(tmp_out, "staged"), 3)
     landing = os.path.join(tmp_out, "landing")
