@@ -233,6 +233,27 @@ def test_quantiles_exact_with_a_hot_group_and_a_null_group(spark, monkeypatch, p
     assert "empty" not in got
 
 
+def test_quantiles_stay_exact_when_each_pass_draws_other_buckets(spark, monkeypatch):
+    import numpy as np
+
+    from latelens.operators import quantiles
+
+    # Made up for the test: bounds that differ each time they are computed.
+    bounds, chance = quantiles._bounds, F.hash(F.expr("reflect('java.util.UUID', 'randomUUID')")) % 100 / 10
+    monkeypatch.setattr(quantiles, "_bounds", lambda value, buckets: F.sort_array(
+        F.transform(bounds(value, buckets), lambda bound: bound + chance)).alias("_bounds"))
+    values = [float(x * x % 9_973) for x in range(4_000)]
+    df = spark.createDataFrame([(x,) for x in [*values, None, None]], "v double").withColumn("g", F.lit("a"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # a broadcast of the bounds would be computed once for all passes
+    try:
+        row = exact_quantiles(df, ["g"], "v").first()
+    finally:
+        spark.conf.set(setting, previous)
+    assert (row._n, row.q25, row.q50, row.q75) == (4_000, *np.quantile(values, [0.25, 0.5, 0.75]))
+
+
 def test_malformed_times_fail_the_cleaning_and_the_quarantine(spark):
     from latelens.plans.order_level import quarantined_orders
 
