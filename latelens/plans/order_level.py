freight_outliers_by_category: shuffle the lines of the quartiles once

Symptom: The lines with their category were built and shuffled four times: three times for the quartiles and once for the list of outliers, which then moved all lines by category once more.
Evidence: 164 MB shuffled and 290 MB read back for 42 MB of input, and 422 CPU seconds a GB. dropDuplicates is planned anew for each branch of the plan, so Spark could reuse no shuffle above it.
Fix: Lines are made distinct by a plain aggregate, which is the same in each branch. The quartiles, one row for each name in the fixed list of categories, are broadcast to the lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 416 s, shuffle 1.88 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1855 -> 1094 s, shuffle 11.25 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 564 -> 358 s, shuffle 1.77 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -37,8 +37,15 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """One row per (order_id, order_item_id), partitioned by order_id."""
-    return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    """One row per (order_id, order_item_id), partitioned by order_id.
+
+    Unlike ``dropDuplicates``, a plain aggregate is the same in each branch of a
+    plan, so branches that read the lines share the shuffles above it.
+    """
+    keys = ["order_id", "order_item_id"]
+    return (items.repartition("order_id").groupBy(*keys)
+            .agg(*[F.first(c).alias(c) for c in items.columns if c not in keys])
+            .select(*items.columns))
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -280,7 +287,8 @@ def freight_outliers_by_category(orders: DataFrame, items: DataFrame, products:
                      "price", "freight_value",
                      (F.col("freight_value") * 100.0 / F.col("price")).alias("freight_share")))
     usual = exact_quantiles(lines, ["category"], "freight_share").select("category", "q25", "q50", "q75")
-    return (lines.join(usual, "category")
+    # One row for each name in the fixed list of categories, however many lines there are.
+    return (lines.join(F.broadcast(usual), "category")
             .filter(F.col("freight_share") > F.col("q75") + 3 * (F.col("q75") - F.col("q25")))
             .select("order_id", "order_item_id", "category", "price", "freight_value", "freight_share",
                     F.col("q50").alias("typical_share")))

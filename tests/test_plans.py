@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from latelens.plans.order_level import distinct_lines
 from latelens.plans.reports import REPORTS
 from latelens.queries import delivery, orders, profiles, shipments
 
@@ -79,3 +80,23 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_outliers_share_the_shuffle_of_shares_and_keep_lines_in_place(spark, small_dir):
+    found = orders.freight_outliers_by_category(spark, small_dir)
+    found.collect()
+    final = plan_of(found).split("== Initial Plan ==")[0]
+    shares = re.findall(r"hashpartitioning\(category#\d+, freight_share#\d+, \d+\).*?plan_id=(\d+)", final)
+    assert len(shares) > 1 and len(set(shares)) == 1
+    assert not re.search(r"hashpartitioning\(category#\d+, \d+\)", final)
+
+
+def test_one_row_of_each_line_is_kept_whole(spark):
+    # Made up for the test: a line that comes twice, lines with null keys, and null values.
+    rows = [("a", 1, "p", None), ("a", 1, "p", None), ("a", 2, None, 3.0), ("a", None, "q", 4.0),
+            ("a", None, "q", 4.0), (None, 1, "r", 5.0), (None, None, None, None)]
+    items = spark.createDataFrame(rows, "order_id string, order_item_id long, product_id string, price double")
+    lines = distinct_lines(items.select("price", "order_id", "order_item_id", "product_id"))
+    assert lines.columns == ["price", "order_id", "order_item_id", "product_id"]
+    kept = [(r.order_id, r.order_item_id, r.product_id, r.price) for r in lines.collect()]
+    assert sorted(kept, key=repr) == sorted(set(rows), key=repr)
